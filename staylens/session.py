@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write stage tables, reports and models below it so every executor and a restarted
-    driver can read them.  It is read from the session and never invented here.
+    driver can read them.  On a cluster the setting is required; only a local-mode session
+    without it gets a private folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private folder serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
