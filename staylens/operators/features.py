@@ -265,6 +265,31 @@ def flag_lowest_k(df: DataFrame, group_col: str, hash_col: str, k_by_group: dict
     return settled.select(*cols).unionByName(edge.select(*cols))
 
 
+def hash_rank(df: DataFrame, group_col: str, hash_col: str, out: str = "rank") -> DataFrame:
+    """Exact 1-based rank by ``hash_col`` within each group, without sorting a whole group.
+
+    Bucket counts and their running offsets are small (at most HASH_BUCKETS per group); rows
+    are then ranked only within their (group, bucket) slice.
+    """
+    d = df.withColumn("__b", F.floor(F.col(hash_col) * HASH_BUCKETS).cast("int"))
+    buckets = d.groupBy(group_col, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(group_col).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("__before", F.coalesce(F.sum("__cnt").over(before), F.lit(0))).drop("__cnt")
+    within = Window.partitionBy(group_col, "__b").orderBy(hash_col)
+    return d.join(buckets, [group_col, "__b"]).withColumn(
+        out, (F.col("__before") + F.row_number().over(within)).cast("long")).drop("__b", "__before")
+
+
+def stratified_folds(df: DataFrame, label: str, k: int = 3, seed: int = presets.SEED, out: str = "fold",
+                     key_columns=None) -> DataFrame:
+    """Fold 0..k-1 per row: rank by seeded hash within the label, modulo k (sizes differ by ≤ 1)."""
+    key_columns = key_columns or df.columns
+    d = df.withColumn("__g", F.coalesce(F.col(label).cast("string"), F.lit("None"))) \
+        .withColumn("__h", seeded_unit_hash(key_columns, seed))
+    return hash_rank(d, "__g", "__h", "__rank").withColumn(out, ((F.col("__rank") - 1) % k).cast("int")) \
+        .drop("__g", "__h", "__rank")
+
+
 def stratified_split(
     df: DataFrame, strata=("rating_category", "room_type"), test_ratio: float = 0.2,
     seed: int = presets.SEED, key_columns=None, train_ratio: float | None = None,

@@ -14,8 +14,9 @@ from staylens import presets
 
 
 def confusion_cells(pred: DataFrame, group=("run_id",), actual="actual", predicted="predicted") -> DataFrame:
-    return pred.groupBy(*group, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    a = F.col(actual) if isinstance(actual, str) else actual
+    p = F.col(predicted) if isinstance(predicted, str) else predicted
+    return pred.groupBy(*group, a.alias("actual"), p.alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _ratio(num, den):
