@@ -355,3 +355,80 @@ def score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     path = output_path(spark, source_key(source_dir), "scored_requests")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- neighbours and rebalancing -------------------------------------------------------------
+
+def training_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train rows encoded by the train-fitted preprocessor: (rid, label, features), written once."""
+    def build():
+        train = train_split(spark, source_dir).where(F.col(TARGET).isNotNull())
+        prep = models.ListingPreprocessor().fit(train)
+        vec = prep.transform(train).select(F.col(TARGET).alias("label"),
+                                           vector_to_array(models.FEATURES).alias("features"))
+        return vec.withColumn("rid", F.monotonically_increasing_id())
+    return stages._stage(spark, source_dir, "training_vectors", build)
+
+
+def smote(spark: SparkSession, source_dir: str) -> DataFrame:
+    from staylens.operators import balance
+    return balance.smote(training_vectors(spark, source_dir), 0.5, 5, presets.SEED)
+
+
+def borderline_smote(spark: SparkSession, source_dir: str) -> DataFrame:
+    from staylens.operators import balance
+    return balance.borderline_smote(training_vectors(spark, source_dir), 0.6, 5, 10, presets.SEED)
+
+
+def smote_tomek(spark: SparkSession, source_dir: str) -> DataFrame:
+    from staylens.operators import balance
+    return balance.smote_tomek(training_vectors(spark, source_dir), 0.6, 5, presets.SEED)
+
+
+def rebalance(spark: SparkSession, source_dir: str, method: str = "smote_tomek") -> DataFrame:
+    from staylens.operators import balance
+    return balance.rebalance(training_vectors(spark, source_dir), method, presets.SEED)
+
+
+def knn_classifier(spark: SparkSession, source_dir: str, k: int = 7) -> DataFrame:
+    """Inverse-distance vote of the 7 nearest train vectors (zero distances take all weight).
+
+    The fitted model is the preprocessor plus the encoded train vectors; both are saved and
+    the predictions come from the reloaded copies.
+    """
+    from staylens.operators.neighbors import knn_join
+    train = train_split(spark, source_dir).where(F.col(TARGET).isNotNull())
+    base = model_path(spark, source_dir, "knn_classifier")
+    models.ListingPreprocessor().fit(train).write().overwrite().save(f"{base}/preprocessor")
+    prep = PipelineModel.load(f"{base}/preprocessor")
+    vec = lambda df: prep.transform(df).withColumn("features", vector_to_array(models.FEATURES))
+    vec(train).select(F.col(TARGET).alias("label"), "features").withColumn(
+        "rid", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{base}/vectors")
+    refs = spark.read.parquet(f"{base}/vectors")
+    test = vec(test_split(spark, source_dir)).withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+    nn = knn_join(test, refs, k, "qid", "rid")
+    voted = nn.join(refs.select("rid", "label"), "rid")
+    zero = voted.groupBy("qid").agg(F.count_if(F.col("distance") == 0).alias("__z"))
+    w = voted.join(zero, "qid").withColumn(
+        "w", F.when(F.col("__z") > 0, F.when(F.col("distance") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .otherwise(F.lit(1.0) / F.col("distance")))
+    per = w.groupBy("qid").agg(
+        *[F.sum(F.when(F.col("label") == c, F.col("w")).otherwise(0.0)).alias(f"__{i}")
+          for i, c in enumerate(presets.RATING_CLASSES)], F.sum("w").alias("__t"))
+    probs = [(F.col(f"__{i}") / F.col("__t")).alias(name) for i, name in
+             enumerate(["p_high", "p_medium", "p_very_high"])]
+    scored = test.select("qid", F.col(TARGET).alias("actual")).join(per.select("qid", *probs), "qid")
+    arr = F.array("p_high", "p_medium", "p_very_high")
+    names = F.array(*[F.lit(c) for c in presets.RATING_CLASSES])
+    pred = F.element_at(names, F.array_position(arr, F.array_max(arr)).cast("int"))
+    return scored.select("actual", pred.alias("predicted"), "p_high", "p_medium", "p_very_high")
+
+
+MI_FEATURES = ["accommodates", "bathrooms", "host_response_rate", "bedrooms", "amenity_count", "price_per_bed",
+               "listing_density", "price_relative_to_room_type", "log_price", "log_number_of_reviews"]
+
+
+def mutual_information(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model features ranked by mutual information with the rating class (top fifteen)."""
+    from staylens.operators.selection import mutual_information as mi
+    return mi(train_split(spark, source_dir), MI_FEATURES, TARGET, 3, presets.SEED, 15)

@@ -69,13 +69,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table as a streaming source (new files in its folder are new input)."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(source_dir, name))
-    )
+    """The same table as a streaming file source; new files are new input.
+
+    A table stored as a folder is streamed directly; a table stored as one file is streamed
+    from its parent folder, filtered to that file name.
+    """
+    path = table_path(source_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
