@@ -83,3 +83,62 @@ def evaluate_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     std = standard_metrics(spark, source_dir)
     return metrics.leaderboard(std)
+
+
+# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+
+# One row per (run, listing), the confusion cells and the per-label counts of each run.
+PREDICTION_CELLS_SQL = """
+preds AS (SELECT DISTINCT ON (run_id, listing_id) run_id, listing_id, model_name, actual, predicted
+          FROM holdout_predictions),
+cells AS (SELECT run_id, actual, predicted, COUNT(*) AS n FROM preds GROUP BY ALL),
+labels AS (SELECT run_id, actual AS label FROM cells UNION SELECT run_id, predicted FROM cells),
+per AS (
+  SELECT l.run_id, l.label,
+         COALESCE(SUM(CASE WHEN c.actual = l.label AND c.predicted = l.label THEN c.n END), 0) AS tp,
+         COALESCE(SUM(CASE WHEN c.actual = l.label THEN c.n END), 0) AS support,
+         COALESCE(SUM(CASE WHEN c.predicted = l.label THEN c.n END), 0) AS predicted
+  FROM labels l JOIN cells c USING (run_id) GROUP BY ALL),
+scored AS (
+  SELECT *, CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS p,
+            CASE WHEN support = 0 THEN 0 ELSE tp / support END AS r FROM per),
+f AS (SELECT *, CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END AS f1 FROM scored),
+models AS (SELECT run_id, MIN(model_name) AS model_name FROM preds GROUP BY run_id)"""
+
+STANDARD_METRICS_SQL = "WITH " + PREDICTION_CELLS_SQL + """
+SELECT run_id, model_name, CAST(SUM(support) AS BIGINT) AS n, SUM(tp) / SUM(support) AS accuracy,
+       AVG(CASE WHEN support > 0 THEN r END) AS balanced_accuracy, AVG(f1) AS f1_macro,
+       SUM(f1 * support) / SUM(support) AS f1_weighted, AVG(p) AS precision_macro, AVG(r) AS recall_macro
+FROM f JOIN models USING (run_id) GROUP BY run_id, model_name
+"""
+
+PER_CLASS_METRICS_SQL = "WITH " + PREDICTION_CELLS_SQL + """
+SELECT run_id, model_name, label, p AS precision, r AS recall, f1, CAST(support AS BIGINT) AS support,
+       CAST(predicted AS BIGINT) AS predicted
+FROM f JOIN models USING (run_id)
+"""
+
+CONFUSION_MATRIX_SQL = "WITH " + PREDICTION_CELLS_SQL + """
+SELECT a.run_id, m.model_name, a.label AS actual, b.label AS predicted, CAST(COALESCE(c.n, 0) AS BIGINT) AS n
+FROM labels a JOIN labels b USING (run_id) JOIN models m USING (run_id)
+LEFT JOIN cells c ON c.run_id = a.run_id AND c.actual = a.label AND c.predicted = b.label
+"""
+
+BUSINESS_METRICS_SQL = "WITH " + PREDICTION_CELLS_SQL + """,
+tiered AS (
+  SELECT run_id, n, actual, predicted,
+         CASE actual WHEN 'Medium Rating' THEN 0 WHEN 'High Rating' THEN 1 WHEN 'Very High Rating' THEN 2
+                     ELSE 0 END AS ta,
+         CASE predicted WHEN 'Medium Rating' THEN 0 WHEN 'High Rating' THEN 1 WHEN 'Very High Rating' THEN 2
+                        ELSE 0 END AS tp
+  FROM cells)
+SELECT run_id, model_name,
+       SUM(CASE WHEN tp > ta THEN n ELSE 0 END) / SUM(n) AS over_promise,
+       SUM(CASE WHEN tp < ta THEN n ELSE 0 END) / SUM(n) AS undersell,
+       SUM(CASE WHEN abs(tp - ta) >= 2 THEN n ELSE 0 END) / SUM(n) AS severe,
+       CASE WHEN SUM(CASE WHEN actual = 'Very High Rating' THEN n ELSE 0 END) = 0 THEN 0.0
+            ELSE SUM(CASE WHEN actual = 'Very High Rating' AND predicted = 'Very High Rating' THEN n ELSE 0 END)
+                 / SUM(CASE WHEN actual = 'Very High Rating' THEN n ELSE 0 END) END AS top_tier_recall,
+       1 - SUM(CASE WHEN tp < ta THEN n ELSE 0 END) / SUM(n) AS host_confidence
+FROM tiered JOIN models USING (run_id) GROUP BY run_id, model_name
+"""

@@ -9,6 +9,7 @@ from staylens import presets
 from staylens.operators import correlation, explore
 from staylens.operators.features import rating_class
 from staylens.plans import stages
+from staylens.plans.listings import MERGED_LISTINGS_SQL
 
 NUMERIC = presets.NUMERIC_COLUMNS
 
@@ -127,3 +128,18 @@ def select_features(spark: SparkSession, source_dir: str, target: str = "review_
     kept = [r["column"] for r in correlation_filter(spark, source_dir).orderBy("position").collect() if r["kept"]]
     cols = kept + [target]
     return spark.createDataFrame(list(enumerate(cols)), "position int, column string")
+
+
+# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+
+_NULL_COUNTS = ", ".join(
+    f"COUNT(*) - COUNT({c}) AS {c}" for c in presets.MERGED_COLUMNS)
+
+MISSING_SUMMARY_SQL = "WITH " + MERGED_LISTINGS_SQL + f""",
+counts AS (
+  UNPIVOT (SELECT COUNT(*) AS __rows, {_NULL_COUNTS} FROM merged)
+  ON COLUMNS(* EXCLUDE (__rows)) INTO NAME "column" VALUE null_count)
+SELECT "column", CAST(null_count AS BIGINT) AS null_count, 100.0 * null_count / __rows AS null_pct,
+       CAST(ROW_NUMBER() OVER (ORDER BY null_count DESC, "column") AS INTEGER) AS rank
+FROM counts WHERE null_count > 0
+"""

@@ -198,3 +198,67 @@ def rating_class_by_room_type(spark: SparkSession, source_dir: str) -> DataFrame
         (F.lit(100.0) * F.col("n") / F.sum("n").over(per_type)).alias("pct"),
         "mean_relative_price",
     )
+
+
+# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+
+# Merged listings: the bulk export and the crawl export in one schema.
+MERGED_LISTINGS_SQL = """
+merged AS (
+  SELECT id, property_type, room_type, amenities, accommodates, bathrooms, city,
+         host_identity_verified, host_response_rate, latitude, longitude, neighbourhood,
+         CAST(number_of_reviews AS DOUBLE) AS number_of_reviews,
+         review_scores_rating / 20.0 AS review_scores_rating, bedrooms, beds, exp(log_price) AS price
+  FROM bulk_listings
+  UNION ALL
+  SELECT CASE WHEN strpos(listing_url, '/rooms/') > 0
+              THEN TRY_CAST(NULLIF(regexp_extract(substr(listing_url, strpos(listing_url, '/rooms/') + 7),
+                                                  '^([0-9]+)', 1), '') AS BIGINT) END AS id,
+         property_type, room_type, amenities, CAST(guests AS DOUBLE), bathrooms, city,
+         CASE WHEN host_identity_verified THEN 'True' WHEN NOT host_identity_verified THEN 'False' END,
+         CAST(host_response_rate AS VARCHAR), latitude, longitude, neighbourhood,
+         CAST(review_count AS DOUBLE), rating, CAST(bedrooms AS DOUBLE), CAST(beds AS DOUBLE),
+         CAST(price_per_night AS DOUBLE)
+  FROM scraped_listings
+)"""
+
+ID_FROM_URL_SQL = """
+SELECT listing_url,
+       CASE WHEN strpos(listing_url, '/rooms/') > 0
+            THEN TRY_CAST(NULLIF(regexp_extract(substr(listing_url, strpos(listing_url, '/rooms/') + 7),
+                                                '^([0-9]+)', 1), '') AS BIGINT) END AS id
+FROM (SELECT DISTINCT listing_url FROM scraped_listings)
+"""
+
+CLIP_BOUNDS_SQL = "WITH " + MERGED_LISTINGS_SQL + """
+SELECT id, CASE WHEN price < 10 THEN 10.0 WHEN price > 10000 THEN 10000.0 ELSE price END AS price FROM merged
+"""
+
+DROP_REQUIRED_NULLS_SQL = "WITH " + MERGED_LISTINGS_SQL + """
+SELECT id, price, city, property_type, room_type FROM merged
+WHERE price IS NOT NULL AND city IS NOT NULL AND property_type IS NOT NULL
+"""
+
+NORMALIZE_CITY_SQL = "WITH " + MERGED_LISTINGS_SQL + """
+SELECT id, CASE
+  WHEN city IN ('NYC', 'New York City', 'New York, NY', 'New York, NY, USA') THEN 'New York'
+  WHEN city IN ('LA', 'Los Angeles, CA', 'Los Angeles, CA, USA') THEN 'Los Angeles'
+  WHEN city IN ('SF', 'San Francisco, CA', 'San Francisco, CA, USA') THEN 'San Francisco'
+  WHEN city IN ('DC', 'Washington', 'Washington, DC', 'Washington, DC, USA', 'Washington DC, USA')
+    THEN 'Washington DC'
+  WHEN city IN ('Chicago, IL', 'Chicago, IL, USA') THEN 'Chicago'
+  WHEN city IN ('Boston, MA', 'Boston, MA, USA') THEN 'Boston'
+  ELSE city END AS city
+FROM merged
+"""
+
+COMPARE_DOMAINS_SQL = """
+WITH tagged AS (
+  SELECT 'bulk' AS source, city, property_type, room_type, neighbourhood FROM bulk_listings
+  UNION ALL SELECT 'crawl', city, property_type, room_type, neighbourhood FROM scraped_listings),
+long AS (UNPIVOT tagged ON city, property_type, room_type, neighbourhood INTO NAME "column" VALUE value)
+SELECT "column", value, COUNT(*) FILTER (WHERE source = 'bulk') > 0 AS in_bulk,
+       COUNT(*) FILTER (WHERE source = 'crawl') > 0 AS in_crawl,
+       COUNT(*) FILTER (WHERE source = 'bulk') AS n_bulk, COUNT(*) FILTER (WHERE source = 'crawl') AS n_crawl
+FROM long WHERE value IS NOT NULL GROUP BY ALL
+"""
