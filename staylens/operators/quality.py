@@ -28,10 +28,6 @@ RULE_SCHEMA = T.StructType([
 ])
 
 
-def _num(v) -> str:
-    return str(int(v)) if float(v).is_integer() else str(v)
-
-
 def _rules(df_stats: DataFrame, specs) -> DataFrame:
     """Stack (check, column, violations, total, threshold) specs computed in one row."""
     rows = F.explode(F.array(*[
@@ -68,7 +64,7 @@ def check_ranges(df: DataFrame, bounds=None) -> DataFrame:
             continue
         x = F.col(c)
         aggs += [F.count_if(x.isNotNull() & ~x.between(lo, hi)).alias(f"v{i}"), F.count(x).alias(f"t{i}")]
-        specs.append(dict(check=f"{c} in [{_num(lo)}, {_num(hi)}]", column=c, violations=F.col(f"v{i}"),
+        specs.append(dict(check=f"{c} in [{lo}, {hi}]", column=c, violations=F.col(f"v{i}"),
                           total=F.col(f"t{i}"), threshold=0.0))
     return _rules(df.agg(*aggs), specs)
 

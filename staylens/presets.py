@@ -72,18 +72,19 @@ VALID_SETS = {
     ],
 }
 
-# Inclusive plausible bounds of the range checks.
+# Inclusive plausible bounds of the range checks (counts as integers, measures as decimals;
+# check names print them as written here).
 RANGE_BOUNDS = {
-    "price": (10, 10000),
-    "review_scores_rating": (0, 5),
+    "price": (10.0, 10000.0),
+    "review_scores_rating": (0.0, 5.0),
     "accommodates": (1, 16),
-    "bathrooms": (0, 10),
-    "bedrooms": (0, 12),
-    "beds": (0, 20),
+    "bathrooms": (0.0, 10.0),
+    "bedrooms": (0.0, 12.0),
+    "beds": (0.0, 20.0),
     "number_of_reviews": (0, 10000),
-    "host_response_rate": (0, 100),
-    "latitude": (24, 50),
-    "longitude": (-125, -66),
+    "host_response_rate": (0.0, 100.0),
+    "latitude": (24.0, 50.0),
+    "longitude": (-125.0, -66.0),
 }
 
 # Columns that must be complete, with their tolerated null percent.

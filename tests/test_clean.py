@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from staylens.operators import clean
 
@@ -68,4 +67,3 @@ def test_absent_columns_are_skipped(spark):
         assert op(df).columns == ["id"]
     assert clean.cap_iqr(df).columns == ["id"]
     assert clean.impute_group_median(df).columns == ["id"]
-    del F

@@ -73,7 +73,7 @@ def test_profile_numeric_matches_pandas(spark):
     prof = {r.column: r for r in quality.profile_numeric(df, ["x", "const"]).collect()}
     s = pd.Series([v for v in vals if v is not None])
     p = prof["x"]
-    assert p.count == 7 and p.null_count == 1
+    assert p["count"] == 7 and p.null_count == 1
     assert p.skewness == pytest.approx(s.skew()) and p.kurtosis == pytest.approx(s.kurt())
     assert p.q1 == pytest.approx(s.quantile(0.25)) and p.q3 == pytest.approx(s.quantile(0.75))
     assert p.std == pytest.approx(s.std())
@@ -123,4 +123,4 @@ def test_describe_matches_pandas(spark):
     d = {r.column: r for r in explore.describe(df, ["x", "empty"]).collect()}
     s = pd.Series([v for v in vals if v is not None])
     assert d["x"].median == s.median() and d["x"].std == pytest.approx(s.std())
-    assert d["empty"].count == 0 and d["empty"].mean is None
+    assert d["empty"]["count"] == 0 and d["empty"].mean is None
