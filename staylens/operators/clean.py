@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.functions import text
 from staylens.functions.stats import quantile
+from staylens.operators.ranks import global_quantiles, ranked_quantiles
 
 
 def normalize_aliases(df: DataFrame, column: str = "city", aliases=None) -> DataFrame:
@@ -68,37 +69,37 @@ def impute_mode(df: DataFrame, column: str = "room_type", fallback: str = "Unkno
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(fallback if mode is None else mode)))
 
 
+def _medians(df: DataFrame, columns, exact: bool) -> dict:
+    if exact:
+        return {c: (v[0] if v else None) for c, v in global_quantiles(df, columns, [0.5]).items()}
+    row = df.agg(*[quantile(c, 0.5, False).alias(c) for c in columns]).first()
+    return {c: row[c] for c in columns}
+
+
 def impute_group_median(
     df: DataFrame, columns=None, group_col: str = "room_type", exact: bool = True
 ) -> DataFrame:
     """Fill nulls with the median of the row's group, then the median after group filling.
 
     When the group column itself has nulls, every null gets the plain global median instead.
+    Medians are exact and distributed (range-partitioned ranks, no per-group buffer).
     """
     columns = [c for c in (columns or presets.IMPUTE_MEDIAN_COLUMNS) if c in df.columns]
     if not columns:
         return df
-    if group_col not in df.columns:
-        stats = df.agg(*[quantile(c, 0.5, exact).alias(c) for c in columns]).first()
-        return df.withColumns({c: F.coalesce(F.col(c), F.lit(stats[c])) for c in columns})
-    head = df.agg(
-        F.count_if(F.col(group_col).isNull()).alias("__null_groups"),
-        *[quantile(c, 0.5, exact).alias(c) for c in columns],
-    ).first()
-    if head["__null_groups"] > 0:
-        return df.withColumns(
-            {c: F.coalesce(F.col(c), F.lit(head[c]).cast("double")) for c in columns}
-        )
-    medians = df.groupBy(group_col).agg(
-        *[quantile(c, 0.5, exact).alias(f"__gm_{c}") for c in columns]
-    )
+    fill = lambda med: {c: F.coalesce(F.col(c), F.lit(med[c]).cast("double")) for c in columns}
+    if group_col not in df.columns or df.where(F.col(group_col).isNull()).limit(1).count() > 0:
+        return df.withColumns(fill(_medians(df, columns, exact)))
+    if exact:
+        long = ranked_quantiles(df, columns, [0.5], group_col)
+        medians = long.groupBy(F.col("__g").alias(group_col)).pivot("column", columns).agg(F.first("q"))
+        medians = medians.select(group_col, *[F.col(c).alias(f"__gm_{c}") for c in columns])
+    else:
+        medians = df.groupBy(group_col).agg(*[quantile(c, 0.5, False).alias(f"__gm_{c}") for c in columns])
     filled = df.join(medians, on=group_col, how="left").withColumns(
         {c: F.coalesce(F.col(c), F.col(f"__gm_{c}")) for c in columns}
     ).drop(*[f"__gm_{c}" for c in columns]).select(*df.columns)
-    after = filled.agg(*[quantile(c, 0.5, exact).alias(c) for c in columns]).first()
-    return filled.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(after[c]).cast("double")) for c in columns}
-    )
+    return filled.withColumns(fill(_medians(filled, columns, exact)))
 
 
 def impute_with_indicator(
@@ -108,7 +109,7 @@ def impute_with_indicator(
     """Add a 0/1 presence flag (always emitted), then fill nulls with the global median."""
     if column not in df.columns:
         return df
-    med = df.agg(quantile(column, 0.5, exact).alias("m")).first()["m"]
+    med = _medians(df, [column], exact)[column]
     return df.withColumn(indicator, F.col(column).isNotNull().cast("int")).withColumn(
         column, F.coalesce(F.col(column), F.lit(med).cast("double"))
     )
@@ -135,13 +136,15 @@ def clip_bounds(df: DataFrame, column: str = "price", lo=None, hi=None) -> DataF
 
 
 def iqr_fences(df: DataFrame, columns, multiplier: float = 1.5, exact: bool = True) -> dict:
-    """Quartiles and 1.5·IQR fences of several columns in one aggregate."""
-    row = df.agg(
-        *[quantile(c, [0.25, 0.75], exact).alias(c) for c in columns]
-    ).first()
+    """Exact quartiles and 1.5·IQR fences of several columns."""
+    if exact:
+        qmap = global_quantiles(df, columns, [0.25, 0.75])
+    else:
+        row = df.agg(*[quantile(c, [0.25, 0.75], False).alias(c) for c in columns]).first()
+        qmap = {c: row[c] for c in columns}
     out = {}
     for c in columns:
-        qs = row[c]
+        qs = qmap[c]
         if qs is None or qs[0] is None:
             out[c] = None
             continue

@@ -16,26 +16,41 @@ from staylens.functions.stats import pair_count, pearson, quantile
 from staylens.functions.text import col_of
 from staylens.operators import correlation
 from staylens.operators.features import rating_class, seeded_unit_hash
+from staylens.operators.ranks import global_quantiles, ranked_quantiles
 
 DESCRIBE_FIELDS = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
 
 
-def _describe_struct(x, exact=True):
+def _moments_struct(x):
     x = col_of(x).cast("double")
-    q = quantile(x, [0.25, 0.5, 0.75], exact)
     n = F.count(x)
-    return F.struct(
-        n.alias("count"), F.avg(x).alias("mean"), F.when(n > 1, F.stddev_samp(x)).alias("std"),
-        F.min(x).alias("min"), q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), F.max(x).alias("max"),
-    )
+    return F.struct(n.alias("count"), F.avg(x).alias("mean"), F.when(n > 1, F.stddev_samp(x)).alias("std"),
+                    F.min(x).alias("min"), F.max(x).alias("max"))
+
+
+def _quartile_table(df: DataFrame, columns, group: str | None = None) -> DataFrame:
+    """(__g, column, q25, median, q75) from exact distributed quantiles."""
+    q = ranked_quantiles(df, columns, [0.25, 0.5, 0.75], group)
+    return q.groupBy("__g", "column").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"))
 
 
 def describe(df: DataFrame, columns, exact: bool = True) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max per column, in one aggregate."""
-    stats = df.agg(*[_describe_struct(c, exact).alias(c) for c in columns])
+    """Count, mean, sample std, min, quartiles and max per column."""
+    stats = df.agg(*[_moments_struct(c).alias(c) for c in columns])
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s")) for c in columns]))
     out = stats.select(stack.alias("p")).select("p.column", "p.s.*")
-    return out.withColumn("count", F.col("count").cast("bigint"))
+    if exact:
+        quart = _quartile_table(df, columns).drop("__g")
+    else:
+        qs = df.agg(*[quantile(c, [0.25, 0.5, 0.75], False).alias(c) for c in columns])
+        quart = qs.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c)[0].alias("q25"),
+                                                        F.col(c)[1].alias("median"), F.col(c)[2].alias("q75"))
+                                             for c in columns])).alias("s")).select("s.*")
+    out = out.join(quart, "column", "left")
+    return out.select("column", F.col("count").cast("bigint"), "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def value_counts(df: DataFrame, columns) -> DataFrame:
@@ -77,8 +92,8 @@ def missing_pattern_sample(df: DataFrame, size: int = 1000, seed: int = presets.
 def histogram(df: DataFrame, column: str, bins: int, as_density: bool = False) -> DataFrame:
     """Equal-width bins from min to max (left-closed, the last also holding max), empty bins kept."""
     x = F.col(column).cast("double")
-    st = df.agg(F.min(x).alias("mn"), F.max(x).alias("mx"), F.count(x).alias("n"), F.avg(x).alias("mean"),
-                quantile(x, 0.5).alias("median")).first()
+    st = df.agg(F.min(x).alias("mn"), F.max(x).alias("mx"), F.count(x).alias("n"), F.avg(x).alias("mean")).first()
+    st = {**st.asDict(), "median": (global_quantiles(df, [column], [0.5])[column] or [None])[0]}
     spark = df.sparkSession
     schema = "column string, bin int, lower double, upper double, count bigint, density double, mean double, median double"
     if not st["n"]:
@@ -146,8 +161,11 @@ def kde(df: DataFrame, columns, points: int = 1000, min_n: int = 10, cutoff: flo
 
 def grouped_describe(df: DataFrame, group_col: str, value_col: str, order: str, exact: bool = True) -> DataFrame:
     """Describe statistics of ``value_col`` per non-null group, ranked by ``order`` descending."""
-    stats = df.where(F.col(group_col).isNotNull()).groupBy(F.col(group_col).cast("string").alias("group")) \
-        .agg(_describe_struct(value_col, exact).alias("s")).select("group", "s.*")
+    base = df.where(F.col(group_col).isNotNull())
+    stats = base.groupBy(F.col(group_col).cast("string").alias("group")) \
+        .agg(_moments_struct(value_col).alias("s")).select("group", "s.*")
+    quart = _quartile_table(base, [value_col], group_col).select(F.col("__g").alias("group"), "q25", "median", "q75")
+    stats = stats.join(quart, "group", "left")
     w = Window.orderBy(F.col(order).desc_nulls_last(), F.col("group").asc())
     return stats.select(F.lit(group_col).alias("group_column"), F.lit(value_col).alias("value_column"), "group",
                         F.row_number().over(w).cast("int").alias("rank"), F.col("count").cast("bigint"),
@@ -159,11 +177,14 @@ def box_stats(df: DataFrame, group_col: str, value_col: str, exact: bool = True)
     x = F.col(value_col).cast("double")
     base = df.where(F.col(group_col).isNotNull() & x.isNotNull()).select(
         F.col(group_col).cast("string").alias("group"), x.alias("v"))
-    q = base.groupBy("group").agg(quantile("v", [0.25, 0.5, 0.75], exact).alias("q"),
-                                  quantile(F.log1p("v"), 0.5, exact).alias("log_median"),
-                                  F.count(F.lit(1)).alias("n"))
-    q = q.select("group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-                 "log_median").withColumn("iqr", F.col("q3") - F.col("q1"))
+    counts = base.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    quart = _quartile_table(base.withColumn("lv", F.log1p("v")), ["v", "lv"], "group")
+    quart = quart.groupBy(F.col("__g").alias("group")).agg(
+        F.max(F.when(F.col("column") == "v", F.col("q25"))).alias("q1"),
+        F.max(F.when(F.col("column") == "v", F.col("median"))).alias("median"),
+        F.max(F.when(F.col("column") == "v", F.col("q75"))).alias("q3"),
+        F.max(F.when(F.col("column") == "lv", F.col("median"))).alias("log_median"))
+    q = counts.join(quart, "group").withColumn("iqr", F.col("q3") - F.col("q1"))
     lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     joined = base.join(q.select("group", lo.alias("lo"), hi.alias("hi")), "group")
     wh = joined.groupBy("group").agg(
@@ -270,7 +291,7 @@ def geo_layers(df: DataFrame, exact: bool = True) -> DataFrame:
     layer1 = cls.select(F.lit("rating_category").alias("layer"), "city", F.col("id").cast("bigint"), "latitude",
                         "longitude", (F.element_at(idx, F.col("__cls")) if idx is not None else F.lit(None)).cast("double").alias("color"))
     priced = df.where(coords & F.col("price").isNotNull())
-    qs = priced.agg(quantile("price", [0.01, 0.99], exact).alias("q")).first()["q"]
+    qs = global_quantiles(priced, ["price"], [0.01, 0.99])["price"]
     if qs:
         p1, p99 = float(qs[0]), float(qs[1])
         clipped = F.when(F.col("price") < p1, F.lit(p1)).when(F.col("price") > p99, F.lit(p99)).otherwise(F.col("price"))

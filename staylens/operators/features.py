@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.functions import text
 from staylens.functions.stats import quantile
+from staylens.operators.ranks import global_quantiles, ranked_quantiles
 
 # Buckets of the hash range used to find per-stratum cut points without sorting a stratum.
 HASH_BUCKETS = 1 << 16
@@ -49,12 +50,20 @@ def add_listing_density(df: DataFrame, key: str = "neighbourhood", out: str = "l
 
 
 def group_price_stats(df: DataFrame, group_col: str, price: str = "price", exact: bool = True) -> DataFrame:
-    """Median and sample deviation of the price per group (deviation 1 when 0 or undefined)."""
+    """Median and sample deviation of the price per group (deviation 1 when 0 or undefined).
+
+    The median is exact and distributed (range-partitioned ranks), so a dominant group is
+    never gathered into one aggregation buffer.
+    """
     sd = F.stddev_samp(price)
-    return df.groupBy(group_col).agg(
-        quantile(price, 0.5, exact).alias("__median"),
-        F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(1.0)).otherwise(sd).alias("__std"),
-    )
+    spread = df.groupBy(group_col).agg(
+        F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(1.0)).otherwise(sd).alias("__std"))
+    if not exact:
+        med = df.groupBy(group_col).agg(quantile(price, 0.5, False).alias("__median"))
+    else:
+        med = ranked_quantiles(df, [price], [0.5], group_col).select(
+            F.col("__g").alias(group_col), F.col("q").alias("__median"))
+    return spread.join(med, group_col, "left")
 
 
 def add_group_relative_price(
@@ -119,7 +128,10 @@ def bin_rating(df: DataFrame, column: str = "review_scores_rating", out: str = "
 def bin_tertiles(df: DataFrame, column: str = "review_scores_rating", out: str = "category",
                  exact: bool = True) -> DataFrame:
     """Low below the 0.33 quantile, Medium below the 0.67 quantile, else High (ties share)."""
-    qs = df.agg(quantile(column, [0.33, 0.67], exact).alias("q")).first()["q"]
+    if exact:
+        qs = global_quantiles(df, [column], [0.33, 0.67])[column]
+    else:
+        qs = df.agg(quantile(column, [0.33, 0.67], False).alias("q")).first()["q"]
     q33, q67 = (qs if qs else (None, None))
     r = F.col(column)
     return df.withColumn(

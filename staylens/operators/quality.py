@@ -19,6 +19,7 @@ from staylens.functions.stats import (
     kurtosis_unbiased, pearson, quantile, skewness_unbiased, t_test_pvalue,
 )
 from staylens.operators import correlation
+from staylens.operators.ranks import global_quantiles
 
 RULE_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()), T.StructField("column", T.StringType()),
@@ -228,9 +229,11 @@ def check_duplicates(df: DataFrame, keys=None, ignore=("failed_casts",)) -> Data
 
 
 def _quartiles(df: DataFrame, columns, exact=True) -> dict:
-    row = df.agg(*[quantile(c, [0.25, 0.5, 0.75], exact).alias(c) for c in columns],
-                 *[F.count(c).alias(f"n_{c}") for c in columns]).first()
-    return {c: (row[c], row[f"n_{c}"]) for c in columns}
+    """{column: ([q1, median, q3], non-null count)}, exact and distributed by default."""
+    row = df.agg(*[F.count(c).alias(f"n_{c}") for c in columns],
+                 *([] if exact else [quantile(c, [0.25, 0.5, 0.75], False).alias(c) for c in columns])).first()
+    qs = global_quantiles(df, columns, [0.25, 0.5, 0.75]) if exact else {c: row[c] for c in columns}
+    return {c: (qs[c], row[f"n_{c}"]) for c in columns}
 
 
 def outliers_iqr(df: DataFrame, columns=None, multiplier: float = 1.5, max_pct: float = 5.0,
@@ -303,13 +306,15 @@ def profile_numeric(df: DataFrame, columns=None, exact: bool = True) -> DataFram
         aggs.append(F.struct(
             F.count(x).alias("count"), F.count_if(x.isNull()).alias("null_count"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
-            quantile(x, [0.25, 0.5, 0.75], exact).alias("q"),
             skewness_unbiased(x).alias("skewness"), kurtosis_unbiased(x).alias("kurtosis"),
         ).alias(c))
     stats = df.agg(*aggs)
+    quart = _quartiles(df, columns, exact)
+    qarr = F.create_map(*[x for c in columns for x in (
+        F.lit(c), F.array(*[F.lit(v) for v in (quart[c][0] or [None, None, None])]).cast("array<double>"))])
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s")) for c in columns]))
     long = stats.select("__rows", stack.alias("p")).select("__rows", "p.column", "p.s.*")
-    long = long.where(F.col("count") > 0).withColumns({
+    long = long.where(F.col("count") > 0).withColumn("q", F.element_at(qarr, F.col("column"))).withColumns({
         "q1": F.col("q")[0], "median": F.col("q")[1], "q3": F.col("q")[2],
     }).withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "lower_fence": F.col("q1") - 1.5 * F.col("iqr"), "upper_fence": F.col("q3") + 1.5 * F.col("iqr"),
@@ -366,11 +371,14 @@ def profile_categorical(df: DataFrame, columns=None, top: int = 10) -> DataFrame
 def check_distribution(df: DataFrame, exact: bool = True) -> DataFrame:
     """Sanity checks of typical values that decide the distribution dimension."""
     row = df.agg(
-        quantile("review_scores_rating", 0.5, exact).alias("median_rating"),
         F.count("review_scores_rating").alias("n_rating"),
         F.count_if(F.col("review_scores_rating") >= 3.5).alias("good"),
-        quantile("price", 0.5, exact).alias("median_price"),
-    ).first()
+    ).first().asDict()
+    med = global_quantiles(df, ["review_scores_rating", "price"], [0.5]) if exact else {
+        c: [v] for c, v in df.agg(quantile("review_scores_rating", 0.5, False).alias("review_scores_rating"),
+                                   quantile("price", 0.5, False).alias("price")).first().asDict().items()}
+    row["median_rating"] = (med["review_scores_rating"] or [None])[0]
+    row["median_price"] = (med["price"] or [None])[0]
     modal_room = _mode(df, "room_type")
     modal_cap = _mode(df, "accommodates")
     good_share = round(100.0 * row["good"] / row["n_rating"], 3) if row["n_rating"] else None
