@@ -21,14 +21,16 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write stage tables, reports and models below it so every executor and a restarted
-    driver can read them.  On a cluster the setting is required; only a local-mode session
-    without it gets a private folder.
+    Jobs write stage tables, reports, models and stream checkpoints below it so every
+    executor and a restarted driver can read them.  The configured folder is used as given
+    (not the per-application subfolder Spark creates inside it), so a restarted application
+    finds the outputs and checkpoints of the one before.  On a cluster the setting is
+    required; only a local-mode session without it gets a private folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
+        path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not path and sc.master.startswith("local"):
         # A single-machine session has no shared storage to name; a private folder serves.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
