@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.functions import text
 from staylens.functions.stats import quantile
-from staylens.operators.ranks import global_quantiles, ranked_quantiles
+from staylens.operators.ranks import global_quantiles, quantiles as ranked_quantiles
 
 
 def normalize_aliases(df: DataFrame, column: str = "city", aliases=None) -> DataFrame:

@@ -16,7 +16,7 @@ from staylens.functions.stats import pair_count, pearson, quantile
 from staylens.functions.text import col_of
 from staylens.operators import correlation
 from staylens.operators.features import rating_class, seeded_unit_hash
-from staylens.operators.ranks import global_quantiles, ranked_quantiles
+from staylens.operators.ranks import global_quantiles, quantiles as ranked_quantiles
 
 DESCRIBE_FIELDS = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
 

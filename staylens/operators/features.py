@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.functions import text
 from staylens.functions.stats import quantile
-from staylens.operators.ranks import global_quantiles, ranked_quantiles
+from staylens.operators.ranks import global_quantiles, quantiles as ranked_quantiles
 
 # Buckets of the hash range used to find per-stratum cut points without sorting a stratum.
 HASH_BUCKETS = 1 << 16

@@ -47,8 +47,45 @@ def value_counts_long(df: DataFrame, columns, group: str | None = None) -> DataF
     return long.groupBy("__g", "column", "v").agg(F.count(F.lit(1)).alias("c"))
 
 
+# Spark's percentile keeps one buffer entry per distinct value of a group; below this many
+# distinct values (estimated) that buffer has a proven bound and one aggregate is cheapest.
+MAX_BUFFERED_DISTINCT = 200_000
+
+
+def quantiles(df: DataFrame, columns, probs, group: str | None = None,
+              max_distinct: int = MAX_BUFFERED_DISTINCT) -> DataFrame:
+    """(__g, column, p, q): exact linear-interpolation quantiles per group and column.
+
+    A HyperLogLog estimate of each column's distinct values decides the method: columns
+    below ``max_distinct`` use one ``percentile`` aggregate (bounded buffer), the others the
+    range-partitioned ranks of ``ranked_quantiles``, which have no per-group buffer at all.
+    """
+    probs = [float(p) for p in probs]
+    est = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in columns]).first()
+    small = [c for c in columns if est[c] <= max_distinct]
+    large = [c for c in columns if c not in small]
+    parts = []
+    if small:
+        g = (F.col(group).cast("string") if group else F.lit("")).alias("__g")
+        base = df.where(F.col(group).isNotNull()) if group else df
+        agg = base.groupBy(g).agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in small])
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("qs")) for c in small]))
+        long = agg.select("__g", cells.alias("s")).select("__g", "s.column", "s.qs").where(F.col("qs").isNotNull())
+        pairs = F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("qs").alias("q")))
+        parts.append(long.select("__g", "column", pairs.alias("z")).select("__g", "column", "z.p", "z.q"))
+    if large:
+        parts.append(ranked_quantiles(df, large, probs, group))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "__g string, column string, p double, q double")
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def ranked_quantiles(df: DataFrame, columns, probs, group: str | None = None) -> DataFrame:
-    """(__g, column, p, q): exact linear-interpolation quantiles per group and column."""
+    """(__g, column, p, q): exact linear-interpolation quantiles per group and column,
+    from range-partitioned prefix counts (no buffer or window holds a whole group)."""
     probs = [float(p) for p in probs]
     vc = value_counts_long(df, columns, group)
     pc = prefix_counts(vc, ["__g", "column"], ["v"], "c")
@@ -68,7 +105,7 @@ def ranked_quantiles(df: DataFrame, columns, probs, group: str | None = None) ->
 
 def global_quantiles(df: DataFrame, columns, probs) -> dict:
     """{column: [q for each p]} (None for a column without values); one small collect."""
-    rows = ranked_quantiles(df, columns, probs).collect()
+    rows = quantiles(df, columns, probs).collect()
     got = {(r["column"], r["p"]): r["q"] for r in rows}
     out = {}
     for c in columns:
