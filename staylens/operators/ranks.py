@@ -16,15 +16,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prefix_counts(df: DataFrame, keys, order, weight: str, out: str = "before", partitions: int | None = None
-                  ) -> DataFrame:
+# A window over one key is bounded work when the key has at most this many rows.
+MAX_WINDOW_ROWS = 200_000
+
+
+def prefix_counts(df: DataFrame, keys, order, weight: str, out: str = "before", partitions: int | None = None,
+                  max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Add ``out`` = Σ ``weight`` over rows with the same keys that sort before the row.
 
-    Rows tied on every ``order`` column are counted as before one another in an arbitrary
-    but consistent way; callers pass orders that are unique or ties that do not matter.
+    When no key has more than ``max_window_rows`` rows, one running-sum window per key does
+    it (bounded per task); otherwise rows are range-partitioned on (keys, order) and each
+    partition's running sums get the offsets of the partitions before it, so a key of any
+    size spreads over many tasks.  Rows tied on every ``order`` column are counted as before
+    one another in an arbitrary but consistent way; callers pass orders that are unique or
+    ties that do not matter.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
+    if partitions is None:
+        largest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"] or 0
+        if largest <= max_window_rows:
+            w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return df.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)))
     parts = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
     ranged = df.repartitionByRange(parts, *keys, *order).withColumn("__p", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("__p", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -367,7 +367,7 @@ def training_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         vec = prep.transform(train).select(F.col(TARGET).alias("label"),
                                            vector_to_array(models.FEATURES).alias("features"))
         return vec.withColumn("rid", F.monotonically_increasing_id())
-    return stages._stage(spark, source_dir, "training_vectors", build)
+    return stages.stage_table(spark, source_dir, "training_vectors", build)
 
 
 def smote(spark: SparkSession, source_dir: str) -> DataFrame:

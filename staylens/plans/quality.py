@@ -163,13 +163,26 @@ def dimension_summary(checks: DataFrame, has_complete: bool) -> DataFrame:
 
 
 def validation_report(raw: DataFrame, table: DataFrame, path: str | None = None) -> DataFrame:
-    """Run the seven-dimension report; optionally write it as nested JSON. Returns the summary."""
+    """Run the seven-dimension report; optionally write it as nested JSON. Returns the summary.
+
+    The coerced table feeds about twenty aggregates, so it is cached for the duration of the
+    report; the small summary is materialised before the cache is released.
+    """
+    table = table.cache()
     checks, has_complete = check_rows(raw, table)
     checks = checks.cache()
     summary = dimension_summary(checks, has_complete)
     if path:
         write_report(table, checks, summary, path)
-    return summary.orderBy("ord").select("dimension", "checks", "passed", "failed", "status")
+    out = spark_small(summary.orderBy("ord").select("dimension", "checks", "passed", "failed", "status"))
+    checks.unpersist()
+    table.unpersist()
+    return out
+
+
+def spark_small(df: DataFrame) -> DataFrame:
+    """Collect a small result and rebuild it as a local DataFrame (no lineage left behind)."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def write_report(table: DataFrame, checks: DataFrame, summary: DataFrame, path: str) -> None:

@@ -22,7 +22,8 @@ def stage_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return output_path(spark, source_key(source_dir), name)
 
 
-def _stage(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+def stage_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+    """Write ``build()`` once per application and source folder, then scan the written table."""
     key = (spark.sparkContext.applicationId, source_dir, name)
     path = _written.get(key)
     if path is None:
@@ -47,25 +48,25 @@ def crawl(spark, source_dir) -> DataFrame:
 
 def merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged listings (17 columns), written as a stage table."""
-    return _stage(spark, source_dir, "merged_listings",
+    return stage_table(spark, source_dir, "merged_listings",
                   lambda: merge.merge_sources(bulk(spark, source_dir), crawl(spark, source_dir)))
 
 
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned listings (18 columns), written as a stage table."""
-    return _stage(spark, source_dir, "cleaned_listings",
+    return stage_table(spark, source_dir, "cleaned_listings",
                   lambda: clean.clean_listings(merged(spark, source_dir)))
 
 
 def featured(spark: SparkSession, source_dir: str) -> DataFrame:
     """Featured listings (26 columns, Low class dropped), written as a stage table."""
-    return _stage(spark, source_dir, "featured_listings",
+    return stage_table(spark, source_dir, "featured_listings",
                   lambda: features.featured_listings(cleaned(spark, source_dir)))
 
 
 def split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Featured rows with ``stratum`` and ``split`` (80/20 by class and room type, seed 42)."""
-    return _stage(spark, source_dir, "split_listings",
+    return stage_table(spark, source_dir, "split_listings",
                   lambda: features.stratified_split(featured(spark, source_dir), test_ratio=0.2,
                                                     seed=presets.SEED))
 
@@ -73,7 +74,7 @@ def split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def ready(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model-ready rows (15 columns), written as a stage table."""
     f = featured(spark, source_dir)
-    return _stage(spark, source_dir, "ready_listings", lambda: f.select(*features.ready_columns(f)))
+    return stage_table(spark, source_dir, "ready_listings", lambda: f.select(*features.ready_columns(f)))
 
 
 def ready_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,12 +83,12 @@ def ready_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stage(spark, source_dir, "train",
+    return stage_table(spark, source_dir, "train",
                   lambda: ready_split(spark, source_dir).where(F.col("split") == "train").drop("split"))
 
 
 def test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stage(spark, source_dir, "test",
+    return stage_table(spark, source_dir, "test",
                   lambda: ready_split(spark, source_dir).where(F.col("split") == "test").drop("split"))
 
 

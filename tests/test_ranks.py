@@ -46,7 +46,9 @@ def test_average_ranks_and_prefix_counts(skewed):
         want = grp.assign(r=grp["x"].rank(method="average")).drop_duplicates("x")
         for x, r in zip(want["x"], want["r"]):
             assert ranks[(name, x)] == pytest.approx(r)
-    pc = prefix_counts(vc, ["g"], ["x"], "count", partitions=5).toPandas()
-    for name, grp in pc.groupby("g"):
-        grp = grp.sort_values("x")
-        assert (grp["before"].to_numpy() == np.concatenate([[0], np.cumsum(grp["count"].to_numpy())[:-1]])).all()
+    for pc in (prefix_counts(vc, ["g"], ["x"], "count", partitions=5).toPandas(),
+               prefix_counts(vc, ["g"], ["x"], "count", max_window_rows=0).toPandas(),
+               prefix_counts(vc, ["g"], ["x"], "count").toPandas()):
+        for name, grp in pc.groupby("g"):
+            grp = grp.sort_values("x")
+            assert (grp["before"].to_numpy() == np.concatenate([[0], np.cumsum(grp["count"].to_numpy())[:-1]])).all()
