@@ -63,3 +63,18 @@ def test_majority_baseline(spark, splits):
     out = models.majority_rows(train, test).collect()
     assert len({r.predicted for r in out}) == 1
     assert all(r.p_high + r.p_medium + r.p_very_high == 1.0 for r in out)
+
+
+def test_logistic_regression_beats_majority_on_held_out_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from staylens.operators import metrics
+    from staylens.plans import modeling
+
+    def macro_f1(pred):
+        cells = metrics.confusion_cells(pred.withColumn("g", F.lit(0)), ("g",))
+        return metrics.standard_metrics(cells, ("g",)).first().f1_macro
+
+    lr = macro_f1(modeling.logistic_regression(spark, sf001))
+    base = macro_f1(modeling.majority_baseline(spark, sf001))
+    assert lr > base
