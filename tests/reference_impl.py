@@ -97,3 +97,26 @@ def cleaned(m: pd.DataFrame) -> pd.DataFrame:
             continue
         df[c] = df[c].clip(q1 - 1.5 * iqr, q3 + 1.5 * iqr)
     return df.reset_index(drop=True)
+
+
+def amenity_count(a) -> int:
+    if a is None or (isinstance(a, float) and math.isnan(a)):
+        return 0
+    body = re.sub(r"^[{}]+|[{}]+$", "", a)
+    return sum(1 for piece in body.split(",") if piece.strip() != "")
+
+
+def engineered(c: pd.DataFrame) -> pd.DataFrame:
+    f = c.copy()
+    f["amenity_count"] = [amenity_count(a) for a in f["amenities"]]
+    f["price_per_bed"] = np.where(f["beds"] > 0, f["price"] / f["beds"], f["price"])
+    f["price_per_guest"] = np.where(f["accommodates"] > 0, f["price"] / f["accommodates"], f["price"])
+    f["is_entire_home"] = (f["room_type"] == presets.ENTIRE_HOME).astype(int)
+    f["listing_density"] = f.groupby("neighbourhood")["id"].transform("size")
+    for g, out in [("room_type", "price_relative_to_room_type"), ("city", "price_relative_to_city")]:
+        med = f.groupby(g)["price"].transform("median")
+        std = f.groupby(g)["price"].transform("std").fillna(1.0).replace(0.0, 1.0)
+        f[out] = (f["price"] - med) / std
+    f["log_price"] = np.log1p(f["price"])
+    f["log_number_of_reviews"] = np.log1p(f["number_of_reviews"])
+    return f

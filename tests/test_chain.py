@@ -33,3 +33,26 @@ def test_cleaned_matches_pandas(spark, sf001, raw):
     assert len(got) == len(want)
     g, w = _sorted(got.fillna(-1)), _sorted(want.fillna(-1))
     pd.testing.assert_frame_equal(g, w, check_dtype=False, rtol=1e-9)
+
+
+def test_engineered_features_match_pandas(spark, sf001, raw):
+    from staylens.operators.features import ENGINEERED, engineer_features
+
+    got = engineer_features(stages.cleaned(spark, sf001)).select("id", *ENGINEERED).toPandas()
+    want = ref.engineered(ref.cleaned(ref.merged(*raw)))[["id", *ENGINEERED]]
+    assert len(got) == len(want)
+    g, w = _sorted(got.fillna(-1)), _sorted(want.fillna(-1))
+    pd.testing.assert_frame_equal(g, w, check_dtype=False, rtol=1e-9)
+
+
+def test_split_counts_per_stratum(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from staylens.operators.features import stratum_test_counts
+
+    split = stages.split_rows(spark, sf001)
+    sizes = {r.stratum: r["count"] for r in split.groupBy("stratum").count().collect()}
+    tests = {r.stratum: r["count"] for r in split.where(F.col("split") == "test").groupBy("stratum").count().collect()}
+    want = {s: n for s, n in stratum_test_counts(sizes, 0.2).items() if n}
+    assert tests == want
+    assert split.count() == stages.featured(spark, sf001).count()
