@@ -44,6 +44,7 @@ def test_pearson_spearman_kendall_match_pairwise_brute_force(frame):
     pe = {(r.col_a, r.col_b): r for r in correlation.pearson_long(sdf, cols).collect()}
     sp = {(r.col_a, r.col_b): r for r in correlation.spearman_matrix(sdf, cols).collect()}
     ke = {(r.col_a, r.col_b): r for r in correlation.kendall_matrix(sdf, cols).collect()}
+    small = {(r.col_a, r.col_b): r for r in correlation.kendall_matrix(sdf, cols, max_block=7).collect()}
     for x, y in itertools.product(cols, cols):
         sub = pdf[[x, y]].dropna() if x != y else pdf[[x]].dropna().assign(**{"__y": pdf[x].dropna()})
         xs = sub.iloc[:, 0].to_numpy()
@@ -52,11 +53,13 @@ def test_pearson_spearman_kendall_match_pairwise_brute_force(frame):
         assert pe[(x, y)].n == len(xs)
         if const:
             assert pe[(x, y)].r is None and sp[(x, y)].rho is None and ke[(x, y)].tau_b is None
+            assert small[(x, y)].tau_b is None
             continue
         assert pe[(x, y)].r == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-12)
         rx, ry = pd.Series(xs).rank().to_numpy(), pd.Series(ys).rank().to_numpy()
         assert sp[(x, y)].rho == pytest.approx(np.corrcoef(rx, ry)[0, 1], abs=1e-12)
         assert ke[(x, y)].tau_b == pytest.approx(_kendall_brute(xs, ys), abs=1e-12)
+        assert small[(x, y)].tau_b == pytest.approx(_kendall_brute(xs, ys), abs=1e-12)
 
 
 def test_t_test_pvalue_against_known_values():
