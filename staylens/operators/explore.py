@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens import presets
-from staylens.functions.stats import pair_count, pearson, quantile
+from staylens.functions.stats import pearson, quantile
 from staylens.functions.text import col_of
 from staylens.operators import correlation
 from staylens.operators.features import rating_class, seeded_unit_hash
