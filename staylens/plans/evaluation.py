@@ -85,7 +85,7 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.leaderboard(std)
 
 
-# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+# ---- DuckDB SQL stating the same results over the raw tables (used to check the jobs) --------
 
 # One row per (run, listing), the confusion cells and the per-label counts of each run.
 PREDICTION_CELLS_SQL = """

@@ -129,7 +129,7 @@ def select_features(spark: SparkSession, source_dir: str, target: str = "review_
     return spark.createDataFrame(list(enumerate(cols)), "position int, column string")
 
 
-# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+# ---- DuckDB SQL stating the same results over the raw tables (used to check the jobs) --------
 
 _NULL_COUNTS = ", ".join(
     f"COUNT(*) - COUNT({c}) AS {c}" for c in presets.MERGED_COLUMNS)

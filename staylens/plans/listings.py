@@ -200,7 +200,7 @@ def rating_class_by_room_type(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-# ---- reference SQL (DuckDB) over the raw tables registered under their names -----------------
+# ---- DuckDB SQL stating the same results over the raw tables (used to check the jobs) --------
 
 # Merged listings: the bulk export and the crawl export in one schema.
 MERGED_LISTINGS_SQL = """

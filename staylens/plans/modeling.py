@@ -137,7 +137,7 @@ def _param_text(p: dict) -> str:
 
 
 def _spark_params(model_name: str, p: dict, n_weighted: float) -> dict:
-    """Map a reference-style candidate to the Spark estimator's parameters.
+    """Map a search candidate, written with the usual hyperparameter names, to Spark parameters.
 
     A solver choice has no Spark counterpart (one optimiser serves both) and neither has a
     minimum split size; both stay in the candidate text only.
