@@ -111,9 +111,11 @@ def with_weights(df: DataFrame, weights: dict, label_col: str = presets.TARGET,
 
 # ---- presets ---------------------------------------------------------------------------------
 
-# Training-speed settings only (the fitted trees are the same): node ids cached between
-# levels, and a larger budget for split statistics so more nodes are split per data pass.
-TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
+# Training-speed settings only (the fitted trees are the same): a larger budget for split
+# statistics so more nodes are split per data pass, and, for deep forests, node ids cached
+# between levels instead of shipping the trees to every task.
+TREE_SPEED = {"maxMemoryInMB": 1024}
+DEEP_TREE_SPEED = {**TREE_SPEED, "cacheNodeIds": True}
 
 
 def _gbt(**kw) -> GBTClassifier:
@@ -129,7 +131,7 @@ def preset(name: str, weight_col: str | None = None):
     if name == "random_forest":
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=200, maxDepth=20,
                                       minInstancesPerNode=2, featureSubsetStrategy="sqrt", bootstrap=True,
-                                      seed=presets.SEED, weightCol=weight_col or "weight", **TREE_SPEED)
+                                      seed=presets.SEED, weightCol=weight_col or "weight", **DEEP_TREE_SPEED)
     if name == "gradient_boosting":
         return OneVsRest(classifier=_gbt(maxIter=200, maxDepth=5, stepSize=0.05, subsamplingRate=0.9),
                          featuresCol=FEATURES, labelCol=LABEL, parallelism=3)
