@@ -51,3 +51,15 @@ def test_classification_report_rows(cells):
     assert set(rep) == {H, M, V, "accuracy", "macro avg", "weighted avg"}
     assert rep["accuracy"].f1 == pytest.approx(7 / 9)
     assert rep[H].total_errors == 2 and rep[H].error_rate == pytest.approx(2 / 9)
+
+
+def test_leaderboard_ranks_and_baseline_flag(spark):
+    runs = spark.createDataFrame(
+        [("r1", "baseline", 0.2, 0.5), ("r2", "forest", 0.6, 0.6), ("r3", "boosted", 0.6, 0.7),
+         ("r4", "baseline", 0.25, 0.45), ("r5", "logistic", 0.22, 0.4)],
+        "run_id string, model_name string, f1_macro double, accuracy double")
+    board = {r.run_id: r for r in metrics.leaderboard(runs).collect()}
+    assert [board[k].rank for k in ("r3", "r2", "r4", "r5", "r1")] == [1, 2, 3, 4, 5]
+    assert board["r5"].beats_baseline is False and board["r2"].beats_baseline is True
+    none = metrics.leaderboard(runs.where("model_name != 'baseline'")).collect()
+    assert all(r.beats_baseline is None for r in none)
