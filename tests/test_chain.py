@@ -10,15 +10,20 @@ def _sorted(df: pd.DataFrame) -> pd.DataFrame:
     return df.sort_values(cols, na_position="first").reset_index(drop=True)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def source(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def raw(sf001):
-    bulk = pd.read_parquet(f"{sf001}/bulk_listings.parquet")
-    crawl = pd.read_parquet(f"{sf001}/scraped_listings.parquet")
+def raw(source):
+    bulk = pd.read_parquet(f"{source}/bulk_listings.parquet")
+    crawl = pd.read_parquet(f"{source}/scraped_listings.parquet")
     return bulk, crawl
 
 
-def test_merged_matches_pandas(spark, sf001, raw):
-    got = stages.merged(spark, sf001).toPandas()
+def test_merged_matches_pandas(spark, source, raw):
+    got = stages.merged(spark, source).toPandas()
     want = ref.merged(*raw)
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
@@ -26,8 +31,8 @@ def test_merged_matches_pandas(spark, sf001, raw):
     pd.testing.assert_frame_equal(g, w, check_dtype=False)
 
 
-def test_cleaned_matches_pandas(spark, sf001, raw):
-    got = stages.cleaned(spark, sf001).toPandas()
+def test_cleaned_matches_pandas(spark, source, raw):
+    got = stages.cleaned(spark, source).toPandas()
     want = ref.cleaned(ref.merged(*raw))
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
@@ -35,10 +40,10 @@ def test_cleaned_matches_pandas(spark, sf001, raw):
     pd.testing.assert_frame_equal(g, w, check_dtype=False, rtol=1e-9)
 
 
-def test_engineered_features_match_pandas(spark, sf001, raw):
+def test_engineered_features_match_pandas(spark, source, raw):
     from staylens.operators.features import ENGINEERED, engineer_features
 
-    got = engineer_features(stages.cleaned(spark, sf001)).select("id", *ENGINEERED).toPandas()
+    got = engineer_features(stages.cleaned(spark, source)).select("id", *ENGINEERED).toPandas()
     want = ref.engineered(ref.cleaned(ref.merged(*raw)))[["id", *ENGINEERED]]
     assert len(got) == len(want)
     g, w = _sorted(got.fillna(-1)), _sorted(want.fillna(-1))
