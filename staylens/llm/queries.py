@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from staylens.llm import (
     bpe_transducer,
     exact_duplicates,
+    language_mixture,
+    near_duplicates,
     sequence_packing,
     token_counts,
     token_files,
@@ -52,7 +54,20 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark, source_dir): ...
-def document_languages(spark, source_dir): ...
-def near_duplicate_groups(spark, source_dir): ...
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main language of each document, learnt from the documents that aren't held out."""
+    docs = read_source(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_mixture.train_languages(docs.where(~held_out))
+    return language_mixture.with_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+        "language.languages", "language.shares")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles, and the one to keep."""
+    return near_duplicates.near_groups(read_source(spark, source_dir, "documents"), words=4, percent=80)
+
+
 def main_texts(spark, source_dir): ...
 def license_notices(spark, source_dir): ...
