@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.common import written
@@ -11,27 +11,24 @@ from staylens.llm.common import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) of every node of the edges ``a``, ``b``.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours, then its
-    smaller ones and itself, to the smallest node it knows.  Each step is a grouping and a join
-    over at most the given number of edges, so no neighbourhood is ever gathered in one place.
+    Each round points every node at its smallest smaller neighbour and the others of these at that
+    one too, then lets nodes skip to where the node they point at points.  It ends when all
+    nodes point at one that points nowhere.  A node's larger neighbours, which may be very many,
+    are never gathered in one place.
     """
-    edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .where("a != b").distinct(), "edges")
-    seen = None
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+    smaller = Window.partitionBy("a").orderBy("b")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (edges.select(F.col("b").alias("a"), F.col("a").alias("other")).join(least, "a")
-                 .select(F.col("other").alias("a"), F.col("least").alias("b")))
-        large = written(large.where("a != b").distinct(), "edges")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(
-            F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
-            F.struct("a", F.col("least").alias("b")))).alias("x")).select("x.*")
-        edges = written(small.where("a != b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
+        ordered = edges.select("a", "b", F.min("b").over(smaller).alias("least"), F.lag("b").over(smaller).alias("before"))
+        # (a, least) once, and (b, least) for each further neighbour once
+        pointed = ordered.where("before is null or before != b").select(
+            F.when(F.col("before").isNull(), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"),
+            F.col("before").isNotNull().alias("more"))
+        pointed = written(pointed, "edges")
+        onward = pointed.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("next"))
+        edges = written(pointed.join(onward, "b", "left").select(
+            "a", F.coalesce("next", "b").alias("b"), (F.col("more") | F.col("next").isNotNull()).alias("more")), "edges")
+        if edges.where("more").isEmpty():
             break
-        seen = now
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

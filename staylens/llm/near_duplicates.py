@@ -31,6 +31,11 @@ U = np.uint64
 BASE = U(0x9E3779B97F4A7C15)
 # Chance that two different minima get the same register: equal leading zeros (1/3) and mantissa.
 COLLISION = 1 / (3 << MANTISSA_BITS)
+# A passage that many documents share can fill a whole band.  Where a document would meet more
+# than CROWD others of other components, it relies on its other bands, if at most SPARE of the 42
+# are like that: documents of similarity 0.8 then miss each other with a probability
+# below 4e-4, and more similar ones hardly ever.
+CROWD, SPARE = 8, 16
 SPREAD = 6  # standard deviations that an estimate may fall below the threshold
 
 
@@ -159,13 +164,20 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     closest = (members.where("id != first").groupBy("id", "first").count()
                .groupBy("id").agg(F.max(F.struct("count", "first")).alias("x")).select(F.col("id").alias("a"), F.col("x.first").alias("b")))
     links = _confirmed(closest, nodes, texts, words, percent)
-    members = members.drop("first")
+    members, narrowed = members.drop("first"), False
     while True:
         groups = written(connected_components(links), "components")
         labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         several = labelled.groupBy("key", "component").count().groupBy("key").agg(
             F.sum("count").alias("n_key"), F.sum(F.col("count") ** 2).alias("squares"), F.count("*").alias("groups")).where("groups > 1")
-        members = written(labelled.join(several, "key"), "members")
+        members = labelled.join(several, "key")
+        if not narrowed:
+            crowd = F.sum(F.when(F.col("n_key") - F.col("squares") / F.col("n_key") > CROWD, 1).otherwise(0))
+            crowded = members.groupBy("id").agg(crowd.alias("crowded"))
+            members = members.join(crowded, "id").where(
+                (F.col("n_key") - F.col("squares") / F.col("n_key") <= CROWD) | (F.col("crowded") > SPARE)).drop("crowded")
+            narrowed = True
+        members = written(members, "members")
         rows_left, pairs_left = members.select("key", "n_key", "squares").agg(
             F.count("*"), F.sum((F.col("n_key") - F.col("squares") / F.col("n_key")) / 2)).first()
         if not rows_left:
