@@ -9,8 +9,11 @@ from staylens.llm import (
     bpe_transducer,
     exact_duplicates,
     language_mixture,
+    license_scan,
     near_duplicates,
+    neighbour_graph,
     sequence_packing,
+    site_trees,
     token_counts,
     token_files,
 )
@@ -53,7 +56,11 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_duplicates.exact_groups(read_source(spark, source_dir, "documents"))
 
 
-def nearest_vectors(spark, source_dir): ...
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbour_graph.nearest(read_source(spark, source_dir, "embeddings"), lambda i: i % 20 == 0, k=20)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main language of each document, learnt from the documents that aren't held out."""
     docs = read_source(spark, source_dir, "documents")
@@ -69,5 +76,11 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.near_groups(read_source(spark, source_dir, "documents"), words=4, percent=80)
 
 
-def main_texts(spark, source_dir): ...
-def license_notices(spark, source_dir): ...
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return site_trees.main_texts(read_source(spark, source_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices in the documents, with the exact differences from the usual wording."""
+    return license_scan.license_notices(read_source(spark, source_dir, "documents"))
