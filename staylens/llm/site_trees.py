@@ -122,7 +122,10 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     low = importance.where((F.col("n") >= least_pages) & (F.greatest("content", "layout") < least_importance))
     repeated = low.groupBy("host").agg(F.collect_set("path").alias("repeated"))
 
+    # Only pages with blocks outside of an article need what their host repeats.
+    open_page = F.exists("blocks", lambda b: ~b.article)
+    judged = (parsed.where(open_page).join(repeated, "host", "left")
+              .unionByName(parsed.where(~open_page), allowMissingColumns=True))
     shown = F.filter("blocks", lambda b: b.article | ~F.coalesce(F.array_contains("repeated", b.path), F.lit(False)))
-    return (parsed.join(repeated, "host", "left")
-            .withColumn("text", F.array_join(F.transform(shown, lambda b: b.text), " "))
+    return (judged.withColumn("text", F.array_join(F.transform(shown, lambda b: b.text), " "))
             .select(id_col, url_col, "text", F.length("text").cast("long").alias("n_chars")))
