@@ -309,14 +309,14 @@ def stratified_split(
     """Seeded stratified train/test split that keeps every stratum's share.
 
     Adds ``stratum`` and ``split``.  Per-stratum test counts follow the largest-remainder
-    rule; which rows go to test is decided by an md5 of the seed and the row, so the result
-    is the same on every run and under any partitioning.
+    rule; which rows go to test is decided by an md5 of the seed and the row, without columns
+    that depend on summation order, so the result is the same under any partitioning.
     """
     train_ratio = 1.0 - test_ratio if train_ratio is None else train_ratio
     if abs(train_ratio + test_ratio - 1.0) > 0.001:
         raise ValueError("train and test ratios must sum to 1")
     strata = [c for c in strata if c in df.columns] or [presets.TARGET]
-    key_columns = key_columns or df.columns
+    key_columns = key_columns or [c for c in df.columns if c not in presets.GROUP_STATISTICS]
     d = df.withColumn("stratum", stratum_label(strata)).withColumn("__h", seeded_unit_hash(key_columns, seed))
     sizes = {r["stratum"]: r["count"] for r in d.groupBy("stratum").count().collect()}
     tests = stratum_test_counts(sizes, test_ratio)

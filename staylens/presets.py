@@ -125,6 +125,9 @@ READY_DROP = [
     "has_response_rate", "is_entire_home",
 ]
 
+# Columns whose last digits depend on the order in which a standard deviation was summed.
+GROUP_STATISTICS = ["price_relative_to_city", "price_relative_to_room_type"]
+
 # Model inputs: four categoricals (one-hot, first level dropped) and ten standardised numerics.
 MODEL_CATEGORICALS = ["property_type", "room_type", "city", "neighbourhood"]
 MODEL_NUMERICS = [

@@ -96,3 +96,11 @@ def test_hash_rank_is_exact(spark):
     for _, grp in ranked.groupby("g"):
         expect = grp["h"].rank(method="first").astype(int).to_numpy()
         assert (grp["rank"].to_numpy() == expect).all()
+
+
+def test_split_ignores_last_digits_of_group_statistics(spark):
+    df = spark.range(400).selectExpr("id", "'A' as rating_category", "'r' as room_type",
+                                     "id / 7.0D as price_relative_to_room_type")
+    other = df.withColumn("price_relative_to_room_type", F.col("price_relative_to_room_type") + 1e-13)
+    key = lambda d: sorted((r.id, r.split) for r in features.stratified_split(d).collect())
+    assert key(df) == key(other)

@@ -127,3 +127,18 @@ def test_describe_matches_pandas(spark):
     s = pd.Series([v for v in vals if v is not None])
     assert d["x"].median == s.median() and d["x"].std == pytest.approx(s.std())
     assert d["empty"]["count"] == 0 and d["empty"].mean is None
+
+
+def test_kendall_is_exact_over_several_arrow_batches(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 60, 900)
+    y = (x + rng.integers(0, 50, 900)) % 70
+    sdf = spark.createDataFrame(pd.DataFrame({"x": x.astype(float), "y": y.astype(float)}))
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        found = {(r.col_a, r.col_b): r.tau_b for r in correlation.kendall_matrix(sdf, ["x", "y"], max_block=50).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    assert found[("x", "y")] == pytest.approx(_kendall_brute(x, y), abs=1e-12)
+    assert found[("x", "x")] == pytest.approx(1.0, abs=1e-12)
