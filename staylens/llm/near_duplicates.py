@@ -6,11 +6,11 @@ them.  Bands of registers give candidate pairs, an estimate of the Jaccard simil
 allows for accidental register matches sorts out most false ones, and the rest are compared on
 their full sets.
 
-Groups of copies may be very large, so pairs are not listed by default.  Documents with equal
+Groups of copies may be very large, so pairs within them are not listed.  Documents with equal
 sets are one node.  Each node is first compared with the document that it shares most bands
 with among the first ones of each band; that joins most of a group.  Only pairs from different
-components are then left in a band, and these are compared in full, or, while they are many,
-against one more document of each band at a time.
+components are then compared.  Bands that fill up because many documents share a passage give
+way to the rare shingles of their documents, which miss no link.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.common import small_batches, written
@@ -31,11 +31,9 @@ U = np.uint64
 BASE = U(0x9E3779B97F4A7C15)
 # Chance that two different minima get the same register: equal leading zeros (1/3) and mantissa.
 COLLISION = 1 / (3 << MANTISSA_BITS)
-# A passage that many documents share can fill a whole band.  Where a document would meet more
-# than CROWD others of other components, it relies on its other bands, if at most SPARE of the 42
-# are like that: documents of similarity 0.8 then miss each other with a probability
-# below 4e-4, and more similar ones hardly ever.
-CROWD, SPARE = 8, 16
+# A passage that many documents share can fill a whole band.  Documents that would meet more than
+# CROWD others of other components there are matched by their rare shingles instead.
+CROWD = 8
 SPREAD = 6  # standard deviations that an estimate may fall below the threshold
 
 
@@ -140,6 +138,45 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
         .mapInArrow(compare, f"a {kind}, b {kind}"), "links")
 
 
+def _rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key``, ``id``, ``n`` and ``place``: shingles of which any documents to be linked share one.
+
+    Under one order of all shingles, sets that are as similar as asked have one in common among
+    the first ``n - ceil(percent * n / 100) + 1`` of each.  Frequent shingles come last in this
+    order, so passages that many documents share bring few of them together.
+    """
+    def shingles(batches):
+        for batch in small_batches(batches, 64):
+            sets = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            row = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(sets).view(np.int64)), batch.column(0).take(row), pa.array(np.repeat(sizes, sizes))],
+                ["key", "id", "n"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    each = texts.select("id", "text").mapInArrow(shingles, f"key long, id {kind}, n long")
+    frequent = each.groupBy("key").count().where(F.col("count") > CROWD)
+    order = Window.partitionBy("id").orderBy(F.coalesce("count", F.lit(0)), "key")
+    return (each.join(frequent, "key", "left").withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("key", "id", "n", "place"))
+
+
+def _between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the keys that still hold several components, with their ``component``.
+
+    ``others`` is how many members of other components one meets under its key on average, and
+    ``largest`` the component with most members there.
+    """
+    labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = (labelled.groupBy("key", "component").count().groupBy("key")
+               .agg(F.sum("count").alias("all"), F.sum(F.col("count") ** 2).alias("squares"),
+                    F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("top"))
+               .where("groups > 1")
+               .select("key", (F.col("all") - F.col("squares") / F.col("all")).alias("others"), F.col("top.component").alias("largest")))
+    return written(labelled.join(several, "key").select("key", "id", "n", "place", "component", "others", "largest"), "members")
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                 percent: int = 80) -> DataFrame:
     """Per row: the id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -164,40 +201,23 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     closest = (members.where("id != first").groupBy("id", "first").count()
                .groupBy("id").agg(F.max(F.struct("count", "first")).alias("x")).select(F.col("id").alias("a"), F.col("x.first").alias("b")))
     links = _confirmed(closest, nodes, texts, words, percent)
-    members, narrowed = members.drop("first"), False
-    while True:
-        groups = written(connected_components(links), "components")
-        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = labelled.groupBy("key", "component").count().groupBy("key").agg(
-            F.sum("count").alias("n_key"), F.sum(F.col("count") ** 2).alias("squares"), F.count("*").alias("groups")).where("groups > 1")
-        members = labelled.join(several, "key")
-        if not narrowed:
-            crowd = F.sum(F.when(F.col("n_key") - F.col("squares") / F.col("n_key") > CROWD, 1).otherwise(0))
-            crowded = members.groupBy("id").agg(crowd.alias("crowded"))
-            members = members.join(crowded, "id").where(
-                (F.col("n_key") - F.col("squares") / F.col("n_key") <= CROWD) | (F.col("crowded") > SPARE)).drop("crowded")
-            narrowed = True
-        members = written(members, "members")
-        rows_left, pairs_left = members.select("key", "n_key", "squares").agg(
-            F.count("*"), F.sum((F.col("n_key") - F.col("squares") / F.col("n_key")) / 2)).first()
-        if not rows_left:
-            break
-        members = members.select("key", "id", "n", "component")
-        complete = pairs_left <= 20 * rows_left
-        if complete:
-            others = members.toDF("key", "b", "n_b", "component_b")
-            pairs = members.join(others, "key").where("id < b and component != component_b")
-        else:
-            others = members.groupBy("key").agg(F.min(F.struct("id", "n", "component")).alias("x")).select(
-                "key", F.col("x.id").alias("b"), F.col("x.n").alias("n_b"), F.col("x.component").alias("component_b"))
-            pairs = members.join(others, "key").where("component != component_b")
-            members = members.join(others.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti")
-        pairs = pairs.where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        links = links.unionByName(_confirmed(pairs.select(F.col("id").alias("a"), "b").distinct(), nodes, texts, words, percent))
-        members = members.drop("component")
-        if complete:
-            groups = written(connected_components(links), "components")
-            break
+    groups = written(connected_components(links), "components")
+    members = _between_groups(members.select("key", "id", "n", F.lit(1).alias("place")), groups)
+    in_crowds = members.where(F.col("others") > CROWD).select("id").distinct()
+    rare = _rare_shingles(texts.join(in_crowds, "id", "left_semi"), words, percent)
+    members = _between_groups(
+        members.where(F.col("others") <= CROWD).select("key", "id", "n", "place").unionByName(rare), groups)
+
+    # One of two documents from different components is not in the largest one of their key.
+    one = members.where("component != largest").select("key", "id", "n", "place", "component")
+    two = members.select("key", "id", "n", "place", "component").toDF("key", "b", "n_b", "place_b", "component_b")
+    # What two sets can have in common from their first common shingle on, in the order of all.
+    common = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) + 1
+    pairs = one.join(two, (one.key == two.key) & (F.col("component") != F.col("component_b"))
+                     & ((100 + percent) * common >= percent * (F.col("n") + F.col("n_b"))))
+    pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+    links = links.unionByName(_confirmed(pairs, nodes, texts, words, percent))
+    groups = written(connected_components(links), "components")
 
     of_set = nodes.select("digest", "id").join(groups, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))

@@ -31,6 +31,8 @@ def test_near_groups_equal_brute_force(spark):
             for at in rng.choice(90, edits, replace=False):
                 words[at] = "edit" + str(rng.integers(1000))
             texts.append(" ".join(words))
+    passage = " ".join(rng.choice(2000, 80).astype(str))  # made-up texts that mostly share one passage
+    texts += [passage + " " + " ".join(rng.choice(9000, own).astype(str)) for own in range(4, 44)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, component int")
     sets = [set(itertools.pairwise(w)) if len(w := (t or "").lower().split()) > 1 else set(w) for t in texts]
     root = list(range(len(texts)))
