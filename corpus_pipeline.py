@@ -24,9 +24,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for white space."""
-    kept = exact_duplicates.exact_groups(docs).where("kept").select("row")
-    # ``docs`` is read from files, so its rows are numbered as in the operator.
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    # Numbers are stored, since another scan may split the files in another way.
+    numbered = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    kept = exact_duplicates.exact_groups(numbered, row_col="row").where("kept").select("row")
     return numbered.join(kept, "row", "left_semi").select(*docs.columns)
 
 

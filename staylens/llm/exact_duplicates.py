@@ -63,18 +63,19 @@ def _cut(batches, block_bytes: int, id_col: str):
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 block_bytes: int = 16_384) -> DataFrame:
+                 block_bytes: int = 16_384, row_col: str | None = None) -> DataFrame:
     """Per row: ``row``, the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they are identical without ASCII white space.  Of equal texts the row
     with the most code points stays, then the smallest id; of rows that are equal in both, the
     first.  A null text counts as empty, null ids come last, and an empty table gives an empty
-    result.  ``row`` numbers the rows as ``monotonically_increasing_id`` does.
+    result.  ``row`` is the distinct number that ``row_col`` holds for each row; without one, rows
+    are numbered here, and only this result knows the numbers.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     ref = "struct<batch:bigint,number:int>"
     cut = written(docs.select(
-        F.monotonically_increasing_id().alias("row"), id_col, F.col(text_col).cast("string").alias("text"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), id_col, F.col(text_col).cast("string").alias("text"),
         F.coalesce(F.length(text_col), F.lit(0)).alias("n_chars")).mapInArrow(
             lambda batches: _cut(batches, block_bytes, id_col),
             f"row long, `{id_col}` {kind}, n_chars int, text_sha256 string, refs array<{ref}>, "
