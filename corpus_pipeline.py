@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage reads what the one before kept, written as Parquet: documents whose language can't be
-told go, then exact copies, then all but one document of each group of near copies; what is left
-is packed into sequences of 4,096 tokens.
+Each stage reads what the one before kept, written as Parquet: documents without any
+letters go, then exact copies, then all but one document of each group of near copies; what is
+left is packed into sequences of 4,096 tokens.
 """
 
 from __future__ import annotations
@@ -15,8 +15,13 @@ from staylens.llm.common import read_source, tokenizer_file, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the detected language; documents without any letters go."""
-    model = language_mixture.train_languages(docs)
+    """Set ``lang`` to the detected language; documents without any letters go.
+
+    Languages are learnt from the labelled documents.  If there are none, ``lang`` stays as it is.
+    """
+    model = language_mixture.train_languages(docs.where(F.col("lang") != language_mixture.UNKNOWN))
+    if not model.languages:
+        return docs.where(language_mixture.has_letters("text"))
     found = language_mixture.with_languages(docs, model, name="detected")
     return (found.where(F.col("detected.lang") != language_mixture.UNKNOWN)
             .withColumn("lang", F.col("detected.lang")).select(*docs.columns))

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.common import small_batches
@@ -132,6 +132,15 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(names, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def has_letters(text_col: str) -> Column:
+    """Whether a text has any letter; a null text has none."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: any(map(str.isalpha, text or ""))).astype(bool)
+
+    return found(F.col(text_col))
+
+
 def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                    name: str = "language") -> DataFrame:
     """Add ``name``, a struct of ``lang``, ``score``, ``languages`` and ``shares``.

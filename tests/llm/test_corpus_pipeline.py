@@ -17,3 +17,11 @@ def test_exact_copies_go_however_files_are_split(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["Some words", "Ein Satz", "日本語", "12 -- 34", "", None]
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], SCHEMA)
+        rows = corpus_pipeline.identify_languages(spark, docs, "").collect()
+        assert sorted((r.doc_id, r.text, r.lang) for r in rows) == [(i, texts[i], lang) for i in range(3)]
