@@ -151,13 +151,13 @@ def _rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
             sizes = np.array([len(x) for x in sets])
             row = pa.array(np.repeat(np.arange(len(sets)), sizes))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(sets).view(np.int64)), batch.column(0).take(row), pa.array(np.repeat(sizes, sizes))],
-                ["key", "id", "n"])
+                [pa.array(np.concatenate(sets).view(np.int64)), *(batch.column(x).take(row) for x in ("id", "version")),
+                 pa.array(np.repeat(sizes, sizes))], ["key", "id", "version", "n"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    each = texts.select("id", "text").mapInArrow(shingles, f"key long, id {kind}, n long")
+    each = texts.select("id", "text", "version").mapInArrow(shingles, f"key long, id {kind}, version long, n long")
     frequent = each.groupBy("key").count().where(F.col("count") > CROWD)
-    order = Window.partitionBy("id").orderBy(F.coalesce("count", F.lit(0)), "key")
+    order = Window.partitionBy("id", "version").orderBy(F.coalesce("count", F.lit(0)), "key")
     return (each.join(frequent, "key", "left").withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("key", "id", "n", "place"))
 
@@ -195,8 +195,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     bands = nodes.select("id", "n", F.explode(keys).alias("key"))
     shared = bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     members = written(bands.join(shared.select("key", "first"), "key"), "members")
-    texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                    .join(members.select("id").distinct(), "id", "left_semi"), "texts")
+    # Repeated rows would take several places in the order of shingles; other texts of an id stay.
+    texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+                    .join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "version"]), "texts")
 
     closest = (members.where("id != first").groupBy("id", "first").count()
                .groupBy("id").agg(F.max(F.struct("count", "first")).alias("x")).select(F.col("id").alias("a"), F.col("x.first").alias("b")))

@@ -45,6 +45,16 @@ def test_near_groups_equal_brute_force(spark):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_repeated_rows_hide_no_near_copies(spark):
+    rng = np.random.default_rng(8)
+    passage = " ".join(rng.choice(2000, 300).astype(str))  # made-up texts that mostly share one passage
+    texts = [passage + " " + " ".join(rng.choice(90_000, own).astype(str)) for own in rng.integers(25, 80, 60)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    once, repeated = (near_duplicates.near_groups(spark.createDataFrame(x, "doc_id long, text string"), words=2)
+                      for x in (rows, rows * 12))
+    assert set(repeated.collect()) == set(once.collect()) and repeated.count() == 12 * len(rows)
+
+
 def test_nearest_vectors_with_odd_rows(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).tolist() for i in range(120)}
