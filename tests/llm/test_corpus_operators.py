@@ -87,3 +87,16 @@ def test_notices_need_the_right_words(spark):
     text = "Intro\nReleased under the MIT License.\nThe license was not found.\nLicensed under CC BY-NC 4.0"
     rows = license_scan.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string"))
     assert [(r.doc_id, r.line, r.license) for r in rows.orderBy("line").collect()] == [(1, 1, "MIT"), (1, 3, "CC-BY-NC-4.0")]
+
+
+def test_notices_among_other_words_and_whole_texts():
+    def found(text):
+        return [(x[0], x[1]) for x in license_scan.find_notices(text)]
+
+    assert found("Copyright 2020 X. Released under the MIT License. All the best.") == [(0, "MIT")]
+    assert found("x\nThis tool by Ann is free software, licensed under the Apache\nLicense, Version 2.0, since May.") == [(1, "Apache-2.0")]
+    assert found("# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os") == [(0, "MIT OR Apache-2.0")]
+    assert found("Work under the MIT study. It is not under the MIT License. The license was not found.") == []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"):
+        text = license_scan.files("staylens.llm").joinpath(f"licenses/{name}.txt").read_text()
+        assert found("Intro\n\n" + text.replace("SOFTWARE IS", "PROGRAM IS"))[0][1] == name
