@@ -4,8 +4,8 @@ Pages are parsed into blocks of text, each with its path of elements.  The pages
 merged into one tree of paths.  A path is important if what pages show there differs: in its text
 (content) or in how often it occurs (presentation), both measured as normalised entropy.  Low
 branches, which repeat from page to page, are removed from every page of the host.  Elements that
-HTML or their names mark as navigation, adverts and the like never count as text, and what a page
-itself marks as its article stays even if other pages repeat it.
+HTML or their names mark as navigation, adverts and the like don't count as text unless they hold
+the page's article, and what a page itself marks as its article stays even if other pages repeat it.
 """
 
 from __future__ import annotations
@@ -22,25 +22,41 @@ from staylens.llm.common import small_batches, written
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
 PLAIN = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre option".split())  # often left unclosed
-HIDDEN = set("head title script style noscript template nav footer aside form button select textarea menu dialog svg iframe object".split())
+SILENT = set("head title script style noscript template button select textarea menu dialog svg iframe object".split())
+HIDDEN = SILENT | {"nav", "footer", "aside", "form"}
+BODIES = {"article", "main", "form"}  # may hold the text of a page; some sites put all of it in a form
 NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
             "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsored".split())
 
 
+class _Element:
+    """An open or closed element: its path step, whether it hides its text, and how much text it shows."""
+
+    def __init__(self, tag: str, step: str, hides: bool, parent: _Element | None):
+        self.tag, self.step, self.hides, self.parent, self.size = tag, step, hides, parent, 0
+
+    def and_around(self):
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as (path, whether in an article, text)."""
+    """Collects blocks as (innermost element, path, whether in an article, text)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []  # element, path step, hidden
-        self.hidden = self.articles = 0
+        self.page = _Element("", "", False, None)
+        self.stack, self.bodies = [self.page], [self.page]
+        self.silent = self.articles = 0
         self.leaf, self.text, self.blocks = "", [], []
 
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            path = "/".join([*(step for _, step, _ in self.stack), self.leaf])
-            self.blocks.append({"path": path, "article": self.articles > 0, "text": text})
+            path = "/".join([*(x.step for x in self.stack[1:]), self.leaf])
+            self.blocks.append((self.stack[-1], path, self.articles > 0, text))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -53,10 +69,16 @@ class _Blocks(HTMLParser):
             self.leaf = tag
             return
         marks = dict(attrs)
-        names = re.split(r"[^a-z]+", " ".join(marks.get(x) or "" for x in ("class", "id", "role")).lower())
-        hidden = tag in HIDDEN or tag == "header" and not self.articles or not NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main")
-        self.stack.append((tag, tag + "." + (marks.get("class") or ""), hidden))
-        self.hidden += hidden
+        names = NAMES.intersection(" ".join(marks.get(x) or "" for x in ("class", "id", "role")).lower().split())
+        if self.articles:
+            names -= {"header"}
+        own_header = tag == "header" and self.articles
+        hides = tag in HIDDEN or tag == "header" and not own_header or bool(names) and not own_header and tag not in (
+            "html", "body", "article", "main")
+        self.stack.append(_Element(tag, tag + "." + (marks.get("class") or ""), hides, self.stack[-1]))
+        if tag in BODIES:
+            self.bodies.append(self.stack[-1])
+        self.silent += tag in SILENT
         self.articles += tag in ("article", "main")
         self.leaf = ""
 
@@ -65,19 +87,31 @@ class _Blocks(HTMLParser):
             return
         self.end_block()
         self.leaf = ""
-        if tag in PLAIN or all(tag != name for name, _, _ in self.stack):
+        if tag in PLAIN or all(tag != x.tag for x in self.stack):
             return
         while True:
-            name, _, hidden = self.stack.pop()
-            self.hidden -= hidden
+            name = self.stack.pop().tag
+            self.silent -= name in SILENT
             self.articles -= name in ("article", "main")
             if name == tag:
                 break
 
     def handle_data(self, data):
-        if not self.hidden:
+        if not self.silent:
             self.text.append(data)
 
+    def shown(self) -> list[dict]:
+        """The blocks that no element hides; elements around the page's largest body of text don't."""
+        for element, _, _, text in self.blocks:
+            for x in element.and_around():
+                x.size += len(text)
+                if x.hides:
+                    break
+        for x in max(self.bodies, key=lambda x: x.size).and_around():
+            x.hides = False
+        return [{"path": path, "article": article, "text": text} for element, path, article, text in self.blocks
+                if not any(x.hides for x in element.and_around())]
+
 
 def page_blocks(html: str | None) -> list[dict]:
     """The visible blocks of a page in order."""
@@ -85,7 +119,7 @@ def page_blocks(html: str | None) -> list[dict]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.shown()
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",

@@ -83,6 +83,17 @@ def test_main_texts_drop_repeated_branches(spark):
     assert found[20] == "Title One two" and found[21] == found[22] == ""
 
 
+def test_names_hide_no_article():
+    def text(html):
+        return " ".join(b["text"] for b in site_trees.page_blocks(html))
+
+    assert text("<div class='site has-sidebar'><p>Text</div><div class='x sidebar'>No</div>") == "Text"
+    assert text("<article><header class='entry-header header'><h1>Title</h1></header><p>Text</article>") == "Title Text"
+    assert text("<div class=sidebar><article>A long text</article></div><nav>Menu of pages</nav>") == "A long text"
+    assert text("<main>The text of a page</main><aside><article>Teaser</article></aside>") == "The text of a page"
+    assert text("<form><script>x = 1</script><div>The whole page</div><nav>Menu</nav></form>") == "The whole page"
+
+
 def test_notices_need_the_right_words(spark):
     text = "Intro\nReleased under the MIT License.\nThe license was not found.\nLicensed under CC BY-NC 4.0"
     rows = license_scan.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string"))
