@@ -5,7 +5,8 @@ merged into one tree of paths.  A path is important if what pages show there dif
 (content) or in how often it occurs (presentation), both measured as normalised entropy.  Low
 branches, which repeat from page to page, are removed from every page of the host.  Elements that
 HTML or their names mark as navigation, adverts and the like don't count as text unless they hold
-the page's article, and what a page itself marks as its article stays even if other pages repeat it.
+the page's article.  Inside an article only elements that are alike on nearly all pages go, and
+never the whole article.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ class _Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            path = "/".join([*(x.step for x in self.stack[1:]), self.leaf])
+            # In an article, an element is judged as a whole: headings may repeat beside other text.
+            leaf = [] if self.articles else [self.leaf]
+            path = "/".join([*(x.step for x in self.stack[1:]), *leaf])
             self.blocks.append((self.stack[-1], path, self.articles > 0, text))
         self.text = []
 
@@ -123,7 +126,7 @@ def page_blocks(html: str | None) -> list[dict]:
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
+               least_importance: float = 0.3, least_in_article: float = 0.1, least_pages: int = 5) -> DataFrame:
     """Per page: the id, the address, ``text`` and ``n_chars``.
 
     White space in a block becomes one space, and so does the border between blocks.  A null or
@@ -144,22 +147,23 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     def spread(rows: DataFrame, value: str) -> DataFrame:
         """Entropy of a value over the pages that have a path, from 0 (all alike) to 1."""
-        counts = rows.groupBy("host", "path", value).count()
+        counts = rows.groupBy("host", "path", value).agg(F.count("*").alias("count"), F.first("article").alias("article"))
         total, part = F.sum("count"), F.sum(F.col("count") * F.log("count"))
         return counts.groupBy("host", "path").agg(
-            total.alias("n"), F.when(total > 1, (F.log(total) - part / total) / F.log(total)).otherwise(1.0).alias(value))
-
-    per_page = (parsed.select("host", F.monotonically_increasing_id().alias("page"), F.explode("blocks").alias("b"))
-                .select("host", "page", "b.path", F.xxhash64("b.text").alias("digest"))
-                .groupBy("host", "path", "page").agg(F.count("*").alias("layout"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("content")))
-    importance = spread(per_page, "content").join(spread(per_page, "layout").drop("n"), ["host", "path"])
-    low = importance.where((F.col("n") >= least_pages) & (F.greatest("content", "layout") < least_importance))
-    repeated = low.groupBy("host").agg(F.collect_set("path").alias("repeated"))
-
-    # Only pages with blocks outside of an article need what their host repeats.
-    open_page = F.exists("blocks", lambda b: ~b.article)
-    judged = (parsed.where(open_page).join(repeated, "host", "left")
-              .unionByName(parsed.where(~open_page), allowMissingColumns=True))
-    shown = F.filter("blocks", lambda b: b.article | ~F.coalesce(F.array_contains("repeated", b.path), F.lit(False)))
+            total.alias("n"), F.first("article").alias("article"), F.when(total > 1, (F.log(total) - part / total) / F.log(total)).otherwise(1.0).alias(value))
+
+    per_page = (parsed.select("host", F.monotonically_increasing_id().alias("page"), "blocks")
+                .select("host", "page", F.explode("blocks").alias("b"))  # numbered before, or each block is a page
+                .select("host", "page", "b.path", "b.article", F.xxhash64("b.text").alias("digest"))
+                .groupBy("host", "path", "page").agg(F.first("article").alias("article"), F.count("*").alias("layout"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("content")))
+    importance = spread(per_page, "content").join(spread(per_page, "layout").drop("n", "article"), ["host", "path"])
+    least = F.when(F.col("article"), least_in_article).otherwise(least_importance)
+    low = importance.where((F.col("n") >= least_pages) & (F.greatest("content", "layout") < least))
+    # Written first, so that the join knows its size: few repeated paths don't move all pages.
+    repeated = written(low.groupBy("host").agg(F.collect_set("path").alias("repeated")), "repeated_paths")
+
+    judged = parsed.join(repeated, "host", "left").withColumn("repeated", F.coalesce("repeated", F.array().cast("array<string>")))
+    judged = judged.withColumn("own_article", F.exists("blocks", lambda b: b.article & ~F.array_contains("repeated", b.path)))
+    shown = F.filter("blocks", lambda b: ~F.array_contains("repeated", b.path) | (b.article & ~F.col("own_article")))
     return (judged.withColumn("text", F.array_join(F.transform(shown, lambda b: b.text), " "))
             .select(id_col, url_col, "text", F.length("text").cast("long").alias("n_chars")))

@@ -94,6 +94,16 @@ def test_names_hide_no_article():
     assert text("<form><script>x = 1</script><div>The whole page</div><nav>Menu</nav></form>") == "The whole page"
 
 
+def test_repeated_branches_inside_main_go(spark):
+    # made-up pages of one host that wrap its whole layout in <main>; the pages of the other are all alike
+    page = "<main><div class=top>Our slogan<p>Join us</div><div class=text><h2>Summary</h2><p>Number {}</div></main>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    rows += [(i, f"http://b.example/{i}", "<article><p>Same text</article>") for i in range(10, 18)]
+    found = {r.page_id: r.text for r in site_trees.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Summary Number {i}" for i in range(8)} | {i: "Same text" for i in range(10, 18)}
+
+
 def test_notices_need_the_right_words(spark):
     text = "Intro\nReleased under the MIT License.\nThe license was not found.\nLicensed under CC BY-NC 4.0"
     rows = license_scan.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string"))
