@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from staylens.llm import (
     bpe_transducer,
     exact_duplicates,
+    kd_search,
     language_mixture,
     license_scan,
+    merkle_manifest,
     near_duplicates,
     neighbour_graph,
     sequence_packing,
     site_trees,
     token_counts,
     token_files,
+    word_runs,
 )
 from staylens.llm.common import read_source, tokenizer_file
 from staylens.session import run_path
@@ -84,3 +87,25 @@ def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """License notices in the documents, with the exact differences from the usual wording."""
     return license_scan.license_notices(read_source(spark, source_dir, "documents"))
+
+
+def highest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth vector, found exactly."""
+    return kd_search.top_scores(read_source(spark, source_dir, "embeddings"), lambda i: i % 100 == 0, k=10)
+
+
+def word_runs_of(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: the strongest, and digests of all and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return word_runs.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.floor(1000 * F.col("strongest.length") / F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verified_rows_of(docs: DataFrame) -> DataFrame:
+    """Build the manifest of documents and check with it whether ``received_text`` is still ``text``."""
+    rows = merkle_manifest.manifest(docs, received={"text": "received_text"})
+    return rows.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest().alias("proof_sha256"),
+                       merkle_manifest.folded("received").alias("folded_root")).withColumn(
+                           "verified", F.col("folded_root") == F.col("root"))
