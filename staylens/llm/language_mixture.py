@@ -21,6 +21,7 @@ from staylens.llm.common import small_batches
 
 BUCKETS = 1 << 17
 UNKNOWN = "und"
+PIECE_CHARS = 500_000  # texts are taken together up to about this length, which bounds the memory
 
 
 @lru_cache(maxsize=1)
@@ -153,8 +154,10 @@ def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text"
     @F.pandas_udf("lang string, score double, languages array<string>, shares array<double>")
     def detect(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for start in range(0, len(texts), 512):
-            rows += shared.value.mixtures(texts.iloc[start:start + 512].tolist())
+        pieces = texts.fillna("").str.len().cumsum() // PIECE_CHARS
+        for _, piece in texts.groupby(pieces.to_numpy(), sort=False):
+            rows += shared.value.mixtures(piece.tolist())
         return pd.DataFrame(rows, columns=["lang", "score", "languages", "shares"])
 
-    return docs.withColumn(name, detect(F.col(text_col)))
+    # Spark evaluates a deterministic function again for every filter on its result.
+    return docs.withColumn(name, detect.asNondeterministic()(F.col(text_col)))
