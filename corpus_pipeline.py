@@ -22,23 +22,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language_mixture.train_languages(docs.where(F.col("lang") != language_mixture.UNKNOWN))
     if not model.languages:
         return docs.where(language_mixture.has_letters("text"))
-    found = language_mixture.with_languages(docs, model, name="detected")
-    return (found.where(F.col("detected.lang") != language_mixture.UNKNOWN)
-            .withColumn("lang", F.col("detected.lang")).select(*docs.columns))
+    name = _free_name(docs, "detected")
+    found = language_mixture.with_languages(docs, model, name=name)
+    return (found.where(F.col(f"{name}.lang") != language_mixture.UNKNOWN)
+            .withColumn("lang", F.col(f"{name}.lang")).select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for white space."""
-    # Numbers are stored, since another scan may split the files in another way.
-    numbered = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    kept = exact_duplicates.exact_groups(numbered, row_col="row").where("kept").select("row")
-    return numbered.join(kept, "row", "left_semi").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    groups = exact_duplicates.exact_groups(numbered, row_col=row)
+    return _without(numbered, groups.where("not kept").select(F.col("row").alias(row))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares most five-word shingles."""
-    dropped = near_duplicates.near_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    return _without(numbered, near_duplicates.near_groups(numbered, id_col=row).where("not kept").select(row)).select(*docs.columns)
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Number the rows, as ids may repeat; stored, since another scan may split the files in another way."""
+    row = _free_name(docs, "row")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Leave rows out.  Their list is stored first, so that Spark knows its size and can leave the texts in place."""
+    return numbered.join(written(dropped, "dropped"), dropped.columns, "left_anti")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
