@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,34 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+_temporary: list[list[str]] = []
+
+
+def written(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once to a new folder below the shared folder and return a scan of it.
 
     Later stages then read files instead of repeating the work, and a lost executor costs
-    only its own tasks.
+    only its own tasks.  Inside ``temporary_tables``, only ``lasting`` tables stay.
     """
     path = run_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
+    if _temporary and not lasting:
+        _temporary[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``written`` makes inside the block when it ends."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that few texts are Python objects at a time."""
     for batch in batches:
