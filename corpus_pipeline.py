@@ -7,11 +7,13 @@ left is packed into sequences of 4,096 tokens.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import exact_duplicates, language_mixture, near_duplicates, sequence_packing
-from staylens.llm.common import read_source, tokenizer_file, written
+from staylens.llm.common import read_source, temporary_tables, tokenizer_file, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +32,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for white space."""
-    numbered, row = _numbered(docs)
-    groups = exact_duplicates.exact_groups(numbered, row_col=row)
-    return _without(numbered, groups.where("not kept").select(F.col("row").alias(row))).select(*docs.columns)
+    return _without(docs, lambda numbered, row: exact_duplicates.exact_groups(numbered, row_col=row)
+                    .withColumnRenamed("row", row))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares most five-word shingles."""
-    numbered, row = _numbered(docs)
-    return _without(numbered, near_duplicates.near_groups(numbered, id_col=row).where("not kept").select(row)).select(*docs.columns)
+    return _without(docs, lambda numbered, row: near_duplicates.near_groups(numbered, id_col=row))
 
 
 def _free_name(docs: DataFrame, name: str) -> str:
@@ -47,15 +47,18 @@ def _free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Number the rows, as ids may repeat; stored, since another scan may split the files in another way."""
-    row = _free_name(docs, "row")
-    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
-
+def _without(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Leave out the rows that ``groups`` doesn't keep.
 
-def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Leave rows out.  Their list is stored first, so that Spark knows its size and can leave the texts in place."""
-    return numbered.join(written(dropped, "dropped"), dropped.columns, "left_anti")
+    Rows are told apart by a number, as ids may repeat.  Numbers are stored, since another scan may
+    split the files in another way.  So is the list of rows that go: Spark then knows its size and can
+    leave the texts in place, and the tables that led to it can be removed.
+    """
+    row = _free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    with temporary_tables(docs.sparkSession):
+        dropped = written(groups(numbered, row).where("not kept").select(row), "dropped", lasting=True)
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
