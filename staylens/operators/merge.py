@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ _DOUBLE_COLS = {
 }
 
 
-def _project(df: DataFrame, exprs: dict) -> DataFrame:
+def _project(df: DataFrame, exprs: dict, *kept: str) -> DataFrame:
     cols = []
     for name in presets.MERGED_COLUMNS:
         c = exprs[name]
@@ -25,7 +27,7 @@ def _project(df: DataFrame, exprs: dict) -> DataFrame:
         else:
             c = c.cast("string")
         cols.append(c.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *kept)
 
 
 def conform_bulk(bulk: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def conform_bulk(bulk: DataFrame) -> DataFrame:
     return _project(bulk, exprs)
 
 
-def conform_crawl(crawl: DataFrame) -> DataFrame:
-    """Crawl export rows: id from the listing URL, crawl names mapped to bulk names."""
+def conform_crawl(crawl: DataFrame, *kept: str) -> DataFrame:
+    """Crawl export rows: id from the listing URL, crawl names mapped to bulk names; ``kept`` columns stay."""
     verified = F.col("host_identity_verified")
     exprs = {c: F.col(c) for c in presets.MERGED_COLUMNS if c in crawl.columns}
     exprs.update(
@@ -49,7 +51,7 @@ def conform_crawl(crawl: DataFrame) -> DataFrame:
         host_identity_verified=F.when(verified, F.lit("True")).when(~verified, F.lit("False")),
         host_response_rate=F.col("host_response_rate").cast("bigint").cast("string"),
     )
-    return _project(crawl, exprs)
+    return _project(crawl, exprs, *kept)
 
 
 def merge_sources(bulk: DataFrame, crawl: DataFrame) -> DataFrame:
@@ -57,6 +59,20 @@ def merge_sources(bulk: DataFrame, crawl: DataFrame) -> DataFrame:
     return conform_bulk(bulk).unionByName(conform_crawl(crawl))
 
 
+def newest_rows(sources: list[DataFrame]) -> DataFrame:
+    """One whole row per id, from the smallest ``source`` that has it; rows without an id all stay.
+
+    Of several rows of one source, the smallest ``listing_url`` and then ``city`` wins, null last, and
+    then the smallest row, so the result doesn't depend on the order of input.
+    """
+    rows = reduce(DataFrame.unionByName, sources)
+    values = F.struct(*presets.MERGED_COLUMNS)
+    order = F.struct("source", F.isnull("listing_url").alias("no_url"), "listing_url", F.isnull("city").alias("no_city"),
+                     "city", values.alias("row"))
+    best = rows.where("id is not null").groupBy("id").agg(F.min(order).alias("best")).select("best.row.*")
+    return best.unionByName(rows.where("id is null").select(*presets.MERGED_COLUMNS))
+
+
 def merge_sources_tagged(bulk: DataFrame, crawl: DataFrame) -> DataFrame:
     """The merged rows with a ``source`` column ('bulk' or 'crawl')."""
     return conform_bulk(bulk).withColumn("source", F.lit("bulk")).unionByName(

@@ -193,13 +193,18 @@ def prepared_rows(train: DataFrame, name: str, label_col: str = presets.TARGET,
         rows = with_weights(rows, class_weights(rows, label_col), label_col)
     if name == "boosting_early_stop":
         from staylens.operators.features import seeded_unit_hash
-        rows = rows.withColumn("is_validation", seeded_unit_hash(train.columns, presets.SEED + 1) < validation_fraction)
+        keys = [c for c in train.columns if c not in presets.GROUP_STATISTICS]
+        rows = rows.withColumn("is_validation", seeded_unit_hash(keys, presets.SEED + 1) < validation_fraction)
     return rows
 
 
 def fit_model(train: DataFrame, name: str, label_col: str = presets.TARGET, params: dict | None = None,
-              validation_fraction: float = 0.1) -> PipelineModel:
-    """Fit one preset on train rows with known class; weights and validation flags as needed."""
+              validation_fraction: float = 0.1, preprocessor: PipelineModel | None = None) -> PipelineModel:
+    """Fit one preset on train rows with known class; weights and validation flags as needed.
+
+    With a fitted ``preprocessor``, ``train`` already holds its vectors, for instance rebalanced ones;
+    the result still starts from listing rows.
+    """
     rows = prepared_rows(train, name, label_col, validation_fraction).cache()
     clf = preset(name)
     extra = dict(params or {})
@@ -212,7 +217,11 @@ def fit_model(train: DataFrame, name: str, label_col: str = presets.TARGET, para
         target = clf.getClassifier() if isinstance(clf, OneVsRest) else clf
         target = target.copy({target.getParam(k): v for k, v in extra.items()})
         clf = clf.setClassifier(target) if isinstance(clf, OneVsRest) else target
-    model = training_pipeline(clf, class_labels(train, label_col)).fit(rows)
+    pipeline = training_pipeline(clf, class_labels(train, label_col))
+    if preprocessor is None:
+        model = pipeline.fit(rows)
+    else:
+        model = PipelineModel([preprocessor, *Pipeline(stages=pipeline.getStages()[1:]).fit(rows).stages])
     rows.unpersist()
     return model
 

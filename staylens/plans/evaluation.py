@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import metrics
+from staylens.functions import text
+from staylens.operators import metrics, run_analysis
+from staylens.operators.ranks import global_quantiles
 from staylens.session import output_path, source_key
 from staylens.sources.tables import read_table
 
@@ -80,6 +82,34 @@ def evaluate_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/metrics")
 
 
+def ensemble_vote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vote of all models but the baseline; its metrics are written beside those of each run."""
+    runs = predictions(spark, source_dir).where("model_name != 'baseline'")
+    votes = run_analysis.ensemble_vote(runs)
+    both = runs.select("run_id", "actual", "predicted").unionByName(
+        votes.select(F.lit("ensemble").alias("run_id"), "actual", "predicted"))
+    metrics.standard_metrics(metrics.confusion_cells(both, GROUP), GROUP).select("run_id", "n", "accuracy", "f1_macro") \
+        .write.mode("overwrite").parquet(output_path(spark, source_key(source_dir), "evaluation", "ensemble"))
+    return votes
+
+
+def probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Can the predicted probabilities be taken at their word?"""
+    return run_analysis.probability_calibration(predictions(spark, source_dir))
+
+
+def errors_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error rates of each run by city, room type, property type and price band."""
+    listings = read_table(spark, source_dir, "bulk_listings").select(
+        F.col("id").alias("listing_id"), "city", "room_type", "property_type", "log_price").dropDuplicates(["listing_id"])
+    scored = predictions(spark, source_dir).join(listings, "listing_id", "left")
+    prices = scored.select("listing_id", "log_price").distinct()
+    quartiles = global_quantiles(prices, ["log_price"], [0.25, 0.5, 0.75])["log_price"]
+    return run_analysis.errors_by_segment(scored, {
+        "city": text.normalize_city("city"), "room_type": text.standardize_room_type("room_type"),
+        "property_type": F.col("property_type"), "price_band": run_analysis.price_band("log_price", quartiles)})
+
+
 def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     std = standard_metrics(spark, source_dir)
     return metrics.leaderboard(std)
@@ -142,3 +172,31 @@ SELECT run_id, model_name,
        1 - SUM(CASE WHEN tp < ta THEN n ELSE 0 END) / SUM(n) AS host_confidence
 FROM tiered JOIN models USING (run_id) GROUP BY run_id, model_name
 """
+
+ENSEMBLE_VOTE_SQL = """
+WITH preds AS (SELECT DISTINCT ON (run_id, listing_id) * FROM holdout_predictions WHERE model_name <> 'baseline'),
+means AS (
+  SELECT listing_id, ARG_MAX(actual, (scored_at, run_id)) AS actual, AVG(prob_medium) AS p_medium,
+         AVG(prob_high) AS p_high, AVG(prob_very_high) AS p_very_high, COUNT(*) AS runs
+  FROM preds GROUP BY listing_id),
+votes AS (
+  SELECT *, CASE WHEN p_high >= GREATEST(p_medium, p_high, p_very_high) - 1e-9 THEN 'High Rating'
+                 WHEN p_medium >= p_very_high - 1e-9 THEN 'Medium Rating' ELSE 'Very High Rating' END AS predicted
+  FROM means)
+SELECT v.listing_id, ANY_VALUE(v.actual) AS actual, v.predicted, ANY_VALUE(p_medium) AS p_medium,
+       ANY_VALUE(p_high) AS p_high, ANY_VALUE(p_very_high) AS p_very_high, ANY_VALUE(runs) AS runs,
+       AVG(CASE WHEN p.predicted = v.predicted THEN 1.0 ELSE 0.0 END) AS agreement
+FROM votes v JOIN preds p USING (listing_id) GROUP BY v.listing_id, v.predicted
+"""
+
+PROBABILITY_CALIBRATION_SQL = """
+WITH preds AS (SELECT DISTINCT ON (run_id, listing_id) * FROM holdout_predictions),
+classed AS (
+  SELECT run_id, model_name, actual, 'Medium Rating' AS rating_category, prob_medium AS p FROM preds
+  UNION ALL SELECT run_id, model_name, actual, 'High Rating', prob_high FROM preds
+  UNION ALL SELECT run_id, model_name, actual, 'Very High Rating', prob_very_high FROM preds)
+SELECT run_id, model_name, rating_category, CAST(LEAST(FLOOR(10 * p), 9) AS INTEGER) AS bin, COUNT(*) AS n,
+       AVG(p) AS mean_probability, AVG(CASE WHEN actual = rating_category THEN 1.0 ELSE 0.0 END) AS observed_share,
+       AVG(p) - AVG(CASE WHEN actual = rating_category THEN 1.0 ELSE 0.0 END) AS gap
+FROM classed GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import presets
-from staylens.operators import correlation, explore
+from staylens.operators import amenities, correlation, explore
 from staylens.operators.features import rating_class
 from staylens.plans import stages
 from staylens.plans.listings import MERGED_LISTINGS_SQL
@@ -114,6 +114,16 @@ def distinct_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.distinct_domains(stages.featured(spark, source_dir))
 
 
+def amenity_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the cleaned listings that offer each amenity."""
+    return amenities.amenity_frequency(stages.cleaned(spark, source_dir))
+
+
+def amenity_rating_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating with and without each amenity, as advice to hosts."""
+    return amenities.amenity_rating_lift(stages.cleaned(spark, source_dir))
+
+
 def correlation_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     f = stages.featured(spark, source_dir)
     return explore.correlation_filter(f, _featured_numeric(f, ("review_scores_rating",)), 0.95)

@@ -10,7 +10,7 @@ from staylens import presets
 from staylens.functions import text
 from staylens.operators import clean, features, merge
 from staylens.plans import stages
-from staylens.sources.tables import write_parquet
+from staylens.sources.tables import SCHEMAS, read_csv, read_table, write_csv, write_parquet
 
 
 # ---- merging -------------------------------------------------------------------------------
@@ -20,6 +20,23 @@ def merge_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.merged(spark, source_dir)
 
 
+def merge_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the two sources from CSV exports and write the merged listings as CSV.
+
+    Both tables are first exported; the exports are all that the merge reads.  An empty text comes
+    back as null, everything else unchanged.
+    """
+    def exported(name: str) -> DataFrame:
+        path = stages.stage_path(spark, source_dir, f"csv/{name}")
+        write_csv(read_table(spark, source_dir, name), path)
+        return read_csv(spark, path, SCHEMAS[name])
+
+    merged = merge.merge_sources(exported("bulk_listings"), exported("scraped_listings"))
+    path = stages.stage_path(spark, source_dir, "csv/merged_listings")
+    write_csv(merged, path)
+    return read_csv(spark, path, merged.schema)
+
+
 def id_from_url(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing id of each distinct crawl URL."""
     urls = stages.crawl(spark, source_dir).select("listing_url").distinct()

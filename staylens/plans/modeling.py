@@ -8,17 +8,19 @@ import random
 import time
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens import presets
-from staylens.operators import metrics, models
-from staylens.operators.features import stratified_folds
+from staylens.operators import metrics, models, selection, serving
+from staylens.operators.balance import rebalance as balance_rows
+from staylens.operators.features import hash_rank, seeded_unit_hash, stratified_folds
 from staylens.plans import stages
 from staylens.session import output_path, source_key
+from staylens.sources.tables import read_table, source_state, write_json, write_parquet
 
 TARGET = presets.TARGET
 _fitted: dict[tuple, str] = {}
@@ -38,7 +40,7 @@ def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def fitted(spark: SparkSession, source_dir: str, name: str) -> PipelineModel:
     """The preset fitted on the train split, saved once per application and reloaded."""
-    key = (spark.sparkContext.applicationId, source_dir, name)
+    key = (spark.sparkContext.applicationId, source_dir, name, source_state(spark, source_dir))
     if key not in _fitted:
         model = models.fit_model(train_split(spark, source_dir), name)
         path = model_path(spark, source_dir, name)
@@ -133,7 +135,7 @@ MAX_TREE_DEPTH = 30  # Spark's deepest tree; an unlimited depth maps to it
 
 
 def _param_text(p: dict) -> str:
-    return ", ".join(f"{k}={'None' if v is None else v}" for k, v in p.items())
+    return ", ".join(f"{k}={'None' if v is None else v}" for k, v in p.items()) or "preset"
 
 
 def _spark_params(model_name: str, p: dict, n_weighted: float) -> dict:
@@ -143,8 +145,8 @@ def _spark_params(model_name: str, p: dict, n_weighted: float) -> dict:
     minimum split size; both stay in the candidate text only.
     """
     if model_name == "logistic_regression":
-        return {"regParam": 1.0 / (p["C"] * n_weighted)}
-    if model_name == "random_forest":
+        return {"regParam": 1.0 / (p.get("C", 1.0) * n_weighted)}
+    if model_name == "random_forest" and p:
         return {"numTrees": p["numTrees"], "maxDepth": MAX_TREE_DEPTH if p["maxDepth"] is None else p["maxDepth"],
                 "minInstancesPerNode": p["minInstancesPerNode"], "featureSubsetStrategy": p["featureSubsetStrategy"]}
     return dict(p)
@@ -153,8 +155,10 @@ def _spark_params(model_name: str, p: dict, n_weighted: float) -> dict:
 def cross_validate(train: DataFrame, model_name: str, candidates: list[dict], folds: int = 3,
                    seed: int = presets.SEED, parallelism: int = 8):
     """Stratified k-fold search scored by macro F1; returns (rows, best candidate, fitted best)."""
+    candidates = candidates or [{}]  # no grid: the preset alone
     rows = models.prepared_rows(train, model_name)
-    rows = stratified_folds(rows, TARGET, folds, seed, "fold", key_columns=train.columns).cache()
+    keys = [c for c in train.columns if c not in presets.GROUP_STATISTICS]
+    rows = stratified_folds(rows, TARGET, folds, seed, "fold", key_columns=keys).cache()
     n = rows.count()
     n_fit = n * (folds - 1) / folds
     clf = models.preset(model_name)
@@ -221,16 +225,37 @@ def _scores(pred: DataFrame) -> dict:
             "balanced_accuracy": m["balanced_accuracy"], "confusion": matrix}
 
 
+def fit_rebalanced(spark: SparkSession, source_dir: str, model_name: str, method: str) -> tuple[PipelineModel, int]:
+    """Fit one preset on rebalanced training vectors; the pipeline, and the number of vectors.
+
+    The vectors come from a preprocessor fitted on the train rows as they are, which becomes part of
+    the pipeline.  Test rows are never resampled.
+    """
+    path = stages.stage_path(spark, source_dir, f"rebalanced/{method}")
+    rows = write_parquet(balance_rows(training_vectors(spark, source_dir), method, presets.SEED), path)
+    vectors = rows.select(F.col("label").alias(TARGET), array_to_vector("features").alias(models.FEATURES))
+    prep = models.ListingPreprocessor().fit(train_split(spark, source_dir).where(F.col(TARGET).isNotNull()))
+    return models.fit_model(vectors, model_name, preprocessor=prep), rows.count()
+
+
 def train_and_log(spark: SparkSession, source_dir: str, model_name: str = "logistic_regression",
-                  search: str = "fixed") -> DataFrame:
-    """Fit one preset with its search, score both splits, save the pipeline and append a run."""
+                  search: str = "fixed", balance: str = "none") -> DataFrame:
+    """Fit one preset with its search, score both splits, save the pipeline and append a run.
+
+    ``balance`` names a resampling of the training vectors (see ``staylens.operators.balance``); a
+    search always uses the rows as they are, since synthetic rows would leak between its folds.
+    """
+    if balance != "none" and search != "fixed":
+        raise ValueError("a search can't be combined with rebalancing")
     train, test = train_split(spark, source_dir), test_split(spark, source_dir)
-    start = time.time()
-    cv_score, params = None, "preset"
+    start, n_train = time.time(), train.count()
+    cv_score, params = None, "preset" if balance == "none" else f"preset, balance={balance}"
     if model_name == "majority_baseline":
         test_pred = models.majority_rows(train, test)
         train_pred = models.majority_rows(train, train)
         model = None
+    elif balance != "none":
+        model, n_train = fit_rebalanced(spark, source_dir, model_name, balance)
     elif search == "fixed":
         model = models.fit_model(train, model_name)
     else:
@@ -244,7 +269,7 @@ def train_and_log(spark: SparkSession, source_dir: str, model_name: str = "logis
         test_pred = models.prediction_rows(model, test)
         train_pred = models.prediction_rows(model, train)
     te, tr = _scores(test_pred), _scores(train_pred)
-    row = (model_name, params, cv_score, train.count(), test.count(), te["accuracy"], te["f1_macro"],
+    row = (model_name, params, cv_score, n_train, test.count(), te["accuracy"], te["f1_macro"],
            te["f1_weighted"], te["balanced_accuracy"], tr["accuracy"], tr["f1_macro"], te["confusion"], seconds)
     run = spark.createDataFrame([row], RUN_SCHEMA)
     run.write.mode("append").parquet(output_path(spark, source_key(source_dir), "runs"))
@@ -283,24 +308,29 @@ def train_models_suite(spark: SparkSession, source_dir: str, models_to_train=DEF
     results = []
     for name in models_to_train:
         try:
-            run = train_and_log(spark, source_dir, name, search if name != "majority_baseline" else "fixed").first()
+            own = ("fixed", "none") if name == "majority_baseline" else (search, balance)
+            run = train_and_log(spark, source_dir, name, *own).first()
             results.append((name, "ok", run["best_params"], run["cv_macro_f1"], run["accuracy"], run["f1_macro"]))
         except Exception as exc:  # one failure must not stop the suite
-            results.append((name, f"failed: {type(exc).__name__}: {exc}"[:500], None, None, None, None))
+            results.append((name, f"failed: {type(exc).__name__}: {exc}", None, None, None, None))
     ok = [r for r in results if r[1] == "ok" and r[0] != "majority_baseline"]
     best = max(ok, key=lambda r: ((r[3] if r[3] is not None else -1.0), r[5] or 0.0))[0] if ok else None
     if best:
         PipelineModel.load(model_path(spark, source_dir, best)).write().overwrite().save(
             model_path(spark, source_dir, "default"))
-        _fitted[(spark.sparkContext.applicationId, source_dir, "default")] = model_path(spark, source_dir, "default")
+        _fitted[_default_key(spark, source_dir)] = model_path(spark, source_dir, "default")
     rows = [(*r, r[0] == best) for r in results]
     return spark.createDataFrame(rows, "model_name string, status string, best_params string, cv_macro_f1 double, "
                                        "accuracy double, f1_macro double, is_best boolean")
 
 
+def _default_key(spark: SparkSession, source_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, source_dir, "default", source_state(spark, source_dir)
+
+
 def default_model(spark: SparkSession, source_dir: str) -> PipelineModel:
     """The default saved pipeline of this source; trains the default suite when none exists."""
-    key = (spark.sparkContext.applicationId, source_dir, "default")
+    key = _default_key(spark, source_dir)
     if key not in _fitted:
         train_models_suite(spark, source_dir)
     return PipelineModel.load(_fitted[key])
@@ -331,13 +361,11 @@ def score_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _requests(spark, source_dir) -> DataFrame:
-    from staylens.sources.tables import read_table
     return read_table(spark, source_dir, "prediction_requests")
 
 
 def serving_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    from staylens.operators.serving import serving_features as build
-    return build(_requests(spark, source_dir), stages.featured(spark, source_dir))
+    return serving.serving_features(_requests(spark, source_dir), stages.featured(spark, source_dir))
 
 
 def score_request_rows(model: PipelineModel, inputs: DataFrame) -> DataFrame:
@@ -357,6 +385,38 @@ def score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def host_actionability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which single improvements would change the predicted class of a request?
+
+    The share of requests that any of them changes is written beside the result.
+    """
+    variants = serving.serving_features(serving.with_actions(_requests(spark, source_dir)), stages.featured(spark, source_dir),
+                                        keys=("request_id", "action"))
+    scored = models.class_probabilities(default_model(spark, source_dir), variants)
+    path = stages.stage_path(spark, source_dir, "host_actionability")
+    effects = write_parquet(serving.action_effects(scored), f"{path}/effects")
+    changed = effects.groupBy("request_id").agg(F.max("changed").alias("changed"))
+    write_json(changed.agg(F.count("*").alias("requests"), F.avg(F.col("changed").cast("int")).alias("share_changed")),
+               f"{path}/summary")
+    return effects
+
+
+def feature_importance(spark: SparkSession, source_dir: str, repeats: int = 5) -> DataFrame:
+    """Loss of the random forest's macro F1 on test rows when one input is shuffled among them."""
+    rows = test_split(spark, source_dir).where(F.col(TARGET).isNotNull())
+    model = fitted(spark, source_dir, "random_forest")
+
+    def quality(tested: DataFrame, *group: str) -> DataFrame:
+        cells = metrics.confusion_cells(models.class_probabilities(model, tested), group, actual=TARGET)
+        return metrics.standard_metrics(cells, group).select(*group, F.round("f1_macro", 12).alias("f1"))
+
+    shuffled = selection.shuffled_inputs(rows, presets.MODEL_CATEGORICALS + presets.MODEL_NUMERICS, repeats, presets.SEED)
+    base = quality(rows.withColumn("all", F.lit(1)), "all").select(F.col("f1").alias("base_f1"))
+    loss = quality(shuffled, "feature", "repeat").crossJoin(base).groupBy("feature", "base_f1").agg(
+        F.round(F.avg(F.col("base_f1") - F.col("f1")), 12).alias("importance"))
+    return loss.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
 # ---- neighbours and rebalancing -------------------------------------------------------------
 
 def training_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,9 +424,12 @@ def training_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     def build():
         train = train_split(spark, source_dir).where(F.col(TARGET).isNotNull())
         prep = models.ListingPreprocessor().fit(train)
-        vec = prep.transform(train).select(F.col(TARGET).alias("label"),
-                                           vector_to_array(models.FEATURES).alias("features"))
-        return vec.withColumn("rid", F.monotonically_increasing_id())
+        # Numbered by content, so that draws by number are the same for any partitioning.
+        keys = [c for c in train.columns if c not in presets.GROUP_STATISTICS]
+        numbered = hash_rank(train.withColumns({"__all": F.lit(0), "__h": seeded_unit_hash(keys)}), "__all", "__h", "rid")
+        vec = prep.transform(numbered).select(F.col(TARGET).alias("label"),
+                                              vector_to_array(models.FEATURES).alias("features"), "rid")
+        return vec
     return stages.stage_table(spark, source_dir, "training_vectors", build)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.operators import clean, features, merge
 from staylens.session import output_path, source_key
-from staylens.sources.tables import read_table, write_parquet
+from staylens.sources.tables import read_table, source_state, write_parquet
 
-_written: dict[tuple, str] = {}
+_written: dict[tuple, tuple] = {}
 
 
 def stage_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -23,13 +23,12 @@ def stage_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def stage_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per application and source folder, then scan the written table."""
-    key = (spark.sparkContext.applicationId, source_dir, name)
-    path = _written.get(key)
-    if path is None:
-        path = stage_path(spark, source_dir, name)
+    """Write ``build()`` once per application and state of the source folder, then scan the written table."""
+    key, state = (spark.sparkContext.applicationId, source_dir, name), source_state(spark, source_dir)
+    path = stage_path(spark, source_dir, name)
+    if _written.get(key) != state:
         write_parquet(build(), path)
-        _written[key] = path
+        _written[key] = state
     return spark.read.parquet(path)
 
 

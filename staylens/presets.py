@@ -115,6 +115,7 @@ IMPUTE_MEDIAN_COLUMNS = ["accommodates", "bathrooms", "bedrooms", "beds"]
 RATING_THRESHOLDS = (3.0, 4.51, 4.91)
 LOW, MEDIUM, HIGH, VERY_HIGH = "Low Rating", "Medium Rating", "High Rating", "Very High Rating"
 RATING_CLASSES = [HIGH, MEDIUM, VERY_HIGH]
+TIERS_WITH_LOW = [LOW, MEDIUM, HIGH, VERY_HIGH]
 TIERS = {MEDIUM: 0, HIGH: 1, VERY_HIGH: 2}
 
 # Columns removed on the way from featured to model-ready rows.

@@ -7,6 +7,8 @@ re-inferred, and Catalyst can push filters and column pruning into the Parquet r
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,30 +105,72 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Header CSV whose quoted cells may hold commas, doubled quotes and newlines.
 
     All cells are read as text and then cast to the declared schema with ``try_cast``, so a
-    bad cell becomes null instead of failing the job.
+    bad cell becomes null instead of failing the job.  Empty cells are null.
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("encoding", "UTF-8").csv(path)
+        .option("lineSep", "\n").option("encoding", "UTF-8").csv(path)
     )
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:
-            c = raw[field.name]
-            cols.append(c.try_cast(field.dataType).alias(field.name) if field.dataType != _S else c)
+            c = F.nullif(raw[field.name], F.lit(""))
+            cols.append((c.try_cast(field.dataType) if field.dataType != _S else c).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV sink that keeps leading and trailing white space of text cells."""
+    """Header CSV sink.  Every cell is quoted, so line breaks, edge spaces and texts like "null" survive.
+
+    Only an empty text can't be told from null.
+    """
     (
-        df.write.mode("overwrite").option("header", True).option("escape", '"')
+        df.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _folder(spark, path)
+    return files.exists(folder)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of a table and return a scan of it.
+
+    A version counts once it is complete, so readers see the old table or the new one, also after
+    a stop in the middle.  Earlier versions stay.
+    """
+    version = f"{path}/{time.time_ns():020d}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of a published table; None if there is none."""
+    files, folder = _folder(spark, f"{path}/*/_SUCCESS")
+    found = sorted(str(x.getPath().getParent()) for x in files.globStatus(folder) or [])
+    return spark.read.parquet(found[-1]) if found else None
+
+
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Size, number of files and time of change of each raw table, to notice new data."""
+    state = []
+    for name in SCHEMAS:
+        files, path = _folder(spark, table_path(source_dir, name))
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            state.append((name, content.getLength(), content.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)

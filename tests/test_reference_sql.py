@@ -10,6 +10,7 @@ REFERENCE_SQL = {
     "compare_domains": listings.COMPARE_DOMAINS_SQL, "standard_metrics": evaluation.STANDARD_METRICS_SQL,
     "per_class_metrics": evaluation.PER_CLASS_METRICS_SQL, "confusion_matrix": evaluation.CONFUSION_MATRIX_SQL,
     "business_metrics": evaluation.BUSINESS_METRICS_SQL, "missing_summary": explore.MISSING_SUMMARY_SQL,
+    "ensemble_vote": evaluation.ENSEMBLE_VOTE_SQL, "probability_calibration": evaluation.PROBABILITY_CALIBRATION_SQL,
 }
 
 JOBS = {
@@ -18,6 +19,7 @@ JOBS = {
     "standard_metrics": evaluation.standard_metrics, "per_class_metrics": evaluation.per_class_metrics,
     "confusion_matrix": evaluation.confusion_matrix, "business_metrics": evaluation.business_metrics,
     "missing_summary": explore.missing_summary, "compare_domains": listings.compare_domains,
+    "ensemble_vote": evaluation.ensemble_vote, "probability_calibration": evaluation.probability_calibration,
 }
 TABLES = ["bulk_listings", "scraped_listings", "holdout_predictions"]
 
