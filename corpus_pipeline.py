@@ -21,6 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Languages are learnt from the labelled documents.  If there are none, ``lang`` stays as it is.
     """
+    _for_long_texts(spark)
     model = language_mixture.train_languages(docs.where(F.col("lang") != language_mixture.UNKNOWN))
     if not model.languages:
         return docs.where(language_mixture.has_letters("text"))
@@ -41,6 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _without(docs, lambda numbered, row: near_duplicates.near_groups(numbered, id_col=row))
 
 
+def _for_long_texts(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time; Spark's 10,000 can take hundreds of MB on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _free_name(docs: DataFrame, name: str) -> str:
     while name.lower() in map(str.lower, docs.columns):
         name += "_"
@@ -54,6 +60,7 @@ def _without(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame]) ->
     split the files in another way.  So is the list of rows that go: Spark then knows its size and can
     leave the texts in place, and the tables that led to it can be removed.
     """
+    _for_long_texts(docs.sparkSession)
     row = _free_name(docs, "row")
     numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     with temporary_tables(docs.sparkSession):
@@ -63,6 +70,7 @@ def _without(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame]) ->
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in training sequences."""
+    _for_long_texts(spark)
     return sequence_packing.pack_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
