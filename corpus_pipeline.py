@@ -38,8 +38,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares most five-word shingles."""
-    return _without(docs, lambda numbered, row: near_duplicates.near_groups(numbered, id_col=row))
+    """Keep the document with the smallest id of each group that shares most five-word shingles."""
+    def groups(numbered: DataFrame, row: str) -> DataFrame:
+        ids = numbered.select(F.struct("doc_id", F.col(row).alias("row")).alias("id"), "text")
+        return near_duplicates.near_groups(ids, id_col="id").select(F.col("id.row").alias(row), "kept")
+
+    return _without(docs, groups)
 
 
 def _for_long_texts(spark: SparkSession) -> None:
