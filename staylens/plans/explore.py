@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import presets
-from staylens.operators import amenities, correlation, explore
+from staylens.operators import amenities, correlation, explore, selection
 from staylens.operators.features import rating_class
 from staylens.plans import stages
 from staylens.plans.listings import MERGED_LISTINGS_SQL
@@ -131,14 +131,24 @@ def correlation_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, source_dir: str, target: str = "review_scores_rating") -> DataFrame:
     """Numeric columns kept by the correlation filter, in order, then the target."""
-    f = stages.featured(spark, source_dir)
-    if target not in f.columns:
-        raise ValueError(f"target column {target!r} is not in the table")
-    kept = [r["column"] for r in correlation_filter(spark, source_dir).orderBy("position").collect() if r["kept"]]
-    cols = kept + [target]
+    cols = _without_redundant(spark, source_dir, target) + [target]
     return spark.createDataFrame(list(enumerate(cols)), "position int, column string")
 
 
+def _without_redundant(spark: SparkSession, source_dir: str, target: str) -> list[str]:
+    if target not in stages.featured(spark, source_dir).columns:
+        raise ValueError(f"target column {target!r} is not in the table")
+    return [r["column"] for r in correlation_filter(spark, source_dir).orderBy("position").collect() if r["kept"]]
+
+
+def select_ranked_features(spark: SparkSession, source_dir: str, target: str = presets.TARGET, top: int = 15) -> DataFrame:
+    """Of the columns that the correlation filter keeps, those that tell most about the class, then the target."""
+    kept = _without_redundant(spark, source_dir, target)
+    ranked = selection.mutual_information(stages.featured(spark, source_dir), kept, target, 3, presets.SEED, top)
+    rows = [(r["feature"], r["mi"]) for r in ranked.orderBy("rank").collect()] + [(target, None)]
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "position int, column string, mi double")
+
+
 # ---- DuckDB SQL stating the same results over the raw tables (used to check the jobs) --------
 
 _NULL_COUNTS = ", ".join(

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from staylens import presets
+from staylens.operators import selection
 from staylens.plans import explore, listings, modeling, quality, stages
 
 OUTLIERS = ["price", "accommodates", "bathrooms", "bedrooms", "beds", "number_of_reviews", "host_response_rate",
@@ -174,3 +175,22 @@ def test_splits_and_labels(spark, source, featured):
     for row in modeling.encode_labels(spark, source).collect():
         assert row.code == codes.get(row.rating_category)
         assert row.n == ((rows["split"] == row.split) & (rows["rating_category"] == row.rating_category)).sum()
+
+
+def test_ranked_features(spark, source, featured):
+    rows = explore.select_ranked_features(spark, source).orderBy("position").collect()
+    kept = {r.column for r in explore.correlation_filter(spark, source).collect() if r.kept}
+    classed = featured[featured["rating_category"].notna()]
+    want = {}
+    for column in kept:
+        part = classed[classed[column].notna()]
+        values = part[column].to_numpy(dtype=float)
+        spread = np.random.default_rng(1).uniform(-1, 1, len(values)) * 1e-10 * max(1.0, np.abs(values).mean())
+        want[column] = selection.mi_brute_force(values + spread, part["rating_category"].to_numpy())
+    assert len(rows) == min(15, len(kept)) + 1 and (rows[-1].column, rows[-1].mi) == ("rating_category", None)
+    assert {r.column for r in rows[:-1]} <= kept
+    # Equal values are spread at random, here with other draws, which moves the estimate a little.
+    assert all(abs(r.mi - want[r.column]) < 0.05 for r in rows[:-1])
+    assert [r.mi for r in rows[:-1]] == sorted((r.mi for r in rows[:-1]), reverse=True)
+    with pytest.raises(ValueError):
+        explore.select_ranked_features(spark, source, target="missing")
