@@ -115,11 +115,11 @@ class WordTransducer:
         """Bytes of text that a token inside a word stands for."""
         return len(self.token_bytes[token].decode("utf-8"))
 
-    def _chunk(self, chunk: str) -> tuple[bytes, bytes]:
-        """Ids of a white-space-free chunk and the text that they decode to."""
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of a white-space-free chunk."""
         words = plain_words(chunk)
         if words is not None and not (self.specials and self.specials.search(chunk)):
-            ids = b"".join(map(self.words.__getitem__, words))
+            found = map(self.words.__getitem__, words)
         else:
             found = []
             for part in self.specials.split(chunk) if self.specials else [chunk]:
@@ -130,13 +130,18 @@ class WordTransducer:
                     for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal):
                         data = bytes(self.letter_byte[x] for x in word)
                         found.append(np.array(list(self.encode_word([data])), "<u4").tobytes())
-            ids = b"".join(found)
-        return ids, b"".join(b" " + self.token_bytes[i] for i in np.frombuffer(ids, "<u4").tolist())
+        return b"".join(found)
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Little-endian 32-bit ids of a text, and the UTF-8 text that they decode to."""
-        entries = [self.chunks[chunk] for chunk in chunks(text or "") if chunk]
-        return b"".join([e[0] for e in entries]), b"".join([e[1] for e in entries])[1:]
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian 32-bit ids of a text."""
+        return b"".join([self.chunks[chunk] for chunk in chunks(text or "") if chunk])
+
+    def decode(self, ids: bytes, step: int = 1 << 16) -> Iterator[str]:
+        """The text of little-endian 32-bit ids, in parts."""
+        decoder = self.decoder()
+        for start in range(0, len(ids), 4 * step):
+            yield decoder.feed(np.frombuffer(ids[start:start + 4 * step], "<u4").tolist())
+        yield decoder.feed([], last=True)
 
     def decoder(self) -> TextDecoder:
         return TextDecoder(self.token_bytes)
@@ -149,12 +154,11 @@ class TextDecoder:
         self.token_bytes, self.between = token_bytes, b""
         self.characters = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int], last: bool = False) -> str:
-        data = bytearray()
-        for i in ids:
-            data += self.between + self.token_bytes[i]
-            self.between = b" "
-        return self.characters.decode(bytes(data), last)
+    def feed(self, ids: list[int], last: bool = False) -> str:
+        data = b" ".join(map(self.token_bytes.__getitem__, ids))
+        if ids:
+            data, self.between = self.between + data, b" "
+        return self.characters.decode(data, last)
 
 
 @lru_cache(maxsize=1)
@@ -171,14 +175,19 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     results, other columns are not read, and an empty table gives an empty result.
     """
     return _encode(docs, tokenizer_file, id_col, text_col, "ids binary, decoded string",
-                   lambda ids, decoded: (ids, decoded.decode("utf-8")))
+                   lambda ids, decoded: (ids, "".join(decoded)))
 
 
 def text_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """As ``encode_texts``, with SHA-256 digests of the ids and of the decoded text instead."""
-    return _encode(docs, tokenizer_file, id_col, text_col, "ids_sha256 string, decoded_sha256 string",
-                   lambda ids, decoded: (hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+    def digests(ids, decoded):
+        text = hashlib.sha256()
+        for part in decoded:
+            text.update(part.encode("utf-8"))
+        return hashlib.sha256(ids).hexdigest(), text.hexdigest()
+
+    return _encode(docs, tokenizer_file, id_col, text_col, "ids_sha256 string, decoded_sha256 string", digests)
 
 
 def _encode(docs, tokenizer_file, id_col, text_col, columns, outputs) -> DataFrame:
@@ -189,8 +198,8 @@ def _encode(docs, tokenizer_file, id_col, text_col, columns, outputs) -> DataFra
         for batch in small_batches(batches):
             rows = []
             for text in batch.column(1).to_pylist():
-                ids, decoded = transducer.encode(text)
-                rows.append((len(ids) // 4, *outputs(ids, decoded)))
+                ids = transducer.encode(text)
+                rows.append((len(ids) // 4, *outputs(ids, transducer.decode(ids))))
             sizes, *rest = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), *map(pa.array, rest)],
