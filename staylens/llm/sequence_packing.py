@@ -2,15 +2,14 @@
 
 Documents are tokenised, only longer ones are cut, and the pieces are packed in groups of
 bounded size.  Each group starts from best fit (largest piece first, into the fullest sequence
-that has room) and is then improved by local search: the emptiest sequence gives a document
-away, or exchanges one or two of its documents for a smaller one, so that another sequence gets
-fuller.  Every such step raises the sum of squared fills, and sequences that run empty are gone.
+that has room) and is then improved by local search: the emptiest sequence moves a document
+to a fuller one, or exchanges one or two of its documents for a smaller one there.  Every such
+step raises the sum of squared fills, and sequences that run empty are gone.
 """
 
 from __future__ import annotations
 
 import zlib
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -45,55 +44,55 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _exchange(b: int, sizes, where, fill, capacity) -> bool:
-    """Move the most tokens that one step can take from sequence ``b`` to another one."""
+    """Take as many tokens as one step can from sequence ``b`` to one that is at least as full."""
     own = np.flatnonzero(where == b)
-    free = np.where(fill > 0, capacity - fill, -1)
-    free[b] = -1
-    room = free[where]
-    best, step = 0, None
-    offers = [(i,) for i in own] + (list(combinations(own, 2)) if len(own) <= 16 else [])
-    for offer in offers:
-        size = int(sizes[list(offer)].sum())
-        if size <= best:
-            continue
-        if free.max() >= size:  # a plain move, to the fullest sequence with room
-            best, step = size, (offer, None, int(np.where(free >= size, free, capacity + 1).argmin()))
-            continue
-        gain = size - sizes
-        gain = np.where((gain > best) & (gain <= room), gain, 0)
-        i = int(gain.argmax())
-        if gain[i]:
-            best, step = int(gain[i]), (offer, i, int(where[i]))
-    if not step:
+    own = own[np.argsort(sizes[own], kind="stable")]
+    # Pieces of one size are alike, so the first two of each size offer all there is to offer.
+    own = own[[*range(min(2, len(own))), *(np.flatnonzero(sizes[own[2:]] != sizes[own[:-2]]) + 2)]]
+    one, two = np.triu_indices(len(own), 1)
+    offers = np.concatenate([sizes[own], sizes[own[one]] + sizes[own[two]]])
+    room = np.where((fill >= fill[b]) & (np.arange(len(fill)) != b), capacity - fill, -capacity)
+    # What each piece elsewhere can be exchanged for; last, what fits in without an exchange.
+    reach = sizes + room[where]
+    least = np.full(capacity + 1, capacity + 1)  # the smallest piece that can be exchanged for so many tokens
+    usable = np.flatnonzero(reach > sizes)
+    np.minimum.at(least, reach[usable], sizes[usable])
+    least[max(0, room.max())] = 0
+    least = np.minimum.accumulate(least[::-1])[::-1]
+    gains = offers - least[offers]
+    best = int(gains.argmax())
+    gain, offer = int(gains[best]), int(offers[best])
+    if gain <= 0:
         return False
-    offer, back, target = step
-    where[list(offer)] = target
-    if back is not None:
-        where[back] = b
-    fill[target] += best
-    fill[b] -= best
+    if gain == offer:
+        target = int(np.where(room >= offer, room, capacity + 1).argmin())  # the fullest with room
+    else:
+        back = usable[(sizes[usable] == offer - gain) & (reach[usable] >= offer)]
+        back = back[reach[back].argmin()]
+        target, where[back] = int(where[back]), b
+    where[own[best] if best < len(own) else own[[one[best - len(own)], two[best - len(own)]]]] = target
+    fill[target] += gain
+    fill[b] -= gain
     return True
 
 
-def pack(sizes: np.ndarray, capacity: int, patience: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence and offset of each piece of 1 to ``capacity`` tokens.
 
-    The local search ends when the sequences are as few as their tokens allow, or when
-    ``patience`` sequences in a row could not be emptied.
+    The local search ends when the sequences are as few as their tokens allow, or when no step
+    from any sequence is left.
     """
     sizes = np.asarray(sizes, np.int64)
     where = _best_fit(sizes, capacity)
     fill = np.bincount(where, weights=sizes).astype(np.int64)
-    least, stuck = -(-int(sizes.sum()) // capacity), []
-    while (fill > 0).sum() > least and len(stuck) < patience:
-        order = np.where(fill > 0, fill, capacity + 1)
-        order[stuck] = capacity + 1
-        b = int(order.argmin())
-        if order[b] > capacity:
-            break
-        while fill[b] and _exchange(b, sizes, where, fill, capacity):
-            pass
-        stuck = [] if not fill[b] else stuck + [b]
+    fewest, changed = -(-int(sizes.sum()) // capacity), True
+    while changed:
+        changed, done = False, fill == 0
+        while not done.all() and (fill > 0).sum() > fewest:
+            b = int(np.where(done, capacity + 1, fill).argmin())
+            while fill[b] and _exchange(b, sizes, where, fill, capacity):
+                changed = True
+            done[b] = True
     order = np.argsort(where, kind="stable")
     ends = np.cumsum(sizes[order])
     starts = np.flatnonzero(np.diff(where[order], prepend=-1))

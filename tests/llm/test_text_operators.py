@@ -47,14 +47,24 @@ def test_prefix_counts_equal_those_of_the_library(docs):
 
 
 def test_transducer_equals_the_library(docs, library):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     for row in bpe_transducer.encode_texts(docs, tokenizer_file("word_bpe_49k.json")).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library[row.doc_id]
+        assert row.decoded == tokenizer.decode(library[row.doc_id], skip_special_tokens=False)
     transducer = bpe_transducer.WordTransducer(tokenizer_file("word_bpe_49k.json"))
     word = "".join(np.random.default_rng(1).choice(list("aeinrst"), 5000))
     parts = [word[i:i + 7].encode() for i in range(0, len(word), 7)]
     assert list(transducer.encode_word(parts)) == list(transducer.encode_word([word.encode()]))
 
 
+def test_decoder_takes_ids_as_they_arrive(library):
+    transducer = bpe_transducer.WordTransducer(tokenizer_file("word_bpe_49k.json"))
+    for ids in library.values():
+        decoder = transducer.decoder()
+        one_by_one = "".join(decoder.feed([i]) for i in ids) + decoder.feed([], last=True)
+        assert one_by_one == transducer.decoder().feed(ids, last=True)
+
+
 @pytest.mark.parametrize("ids", [[], [5], [7] * 600, np.random.default_rng(0).integers(0, 2**32, 3000),
                                  np.random.default_rng(0).zipf(1.3, 40_000) % 49_408])
 def test_blocks_round_trip_and_notice_damage(ids):
@@ -94,6 +104,20 @@ def test_local_search_saves_a_sequence():
     assert len(set(where)) == 3 and np.bincount(where, weights=sizes).max() <= 10
 
 
+def test_local_search_pairs_up_sizes_near_a_third():
+    sizes = np.random.default_rng(0).integers(1200, 1500, 600)
+    where, offset = sequence_packing.pack(sizes, 4096)
+    fills = np.bincount(where, weights=sizes)
+    assert fills.max() <= 4096 and (offset == 0).sum() == (fills > 0).sum()
+    # Best fit alone leaves many sequences with two pieces.
+    assert (fills > 0).sum() < 0.95 * len(set(sequence_packing._best_fit(sizes, 4096)))
+
+
+def test_packing_few_and_equal_pieces():
+    for sizes, fewest in (([], 0), ([10], 1), ([5] * 7, 4), ([6] * 5, 5), ([1] * 95, 10)):
+        assert len(set(sequence_packing.pack(np.array(sizes, int), 10)[0])) == fewest
+
+
 def test_exact_groups_for_every_block_size(docs):
     key = lambda t: re.sub(r"[ \t\n\v\f\r]", "", t or "")
     for block in (4, 16_384):
@@ -112,3 +136,5 @@ def test_empty_tables(spark):
     assert token_files.read_token_files(spark, path).isEmpty()
     assert sequence_packing.pack_sequences(empty, words).isEmpty()
     assert exact_duplicates.exact_groups(empty).isEmpty()
+    assert bpe_transducer.text_digests(empty, words).isEmpty()
+    assert token_counts.prefix_token_counts(empty, tokenizer_file("piece_bpe_32k.model"), budget=9).isEmpty()
