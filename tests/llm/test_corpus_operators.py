@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import language_mixture, license_scan, near_duplicates, neighbour_graph, site_trees
@@ -96,12 +97,53 @@ def test_names_hide_no_article():
 
 def test_repeated_branches_inside_main_go(spark):
     # made-up pages of one host that wrap its whole layout in <main>; the pages of the other are all alike
-    page = "<main><div class=top>Our slogan<p>Join us</div><div class=text><h2>Summary</h2><p>Number {}</div></main>"
+    page = "<main><div class=top>Our slogan<p>Join us</div><div class=text><h2>Summary</h2><p>Number {}" + " and more" * 20 + "</div></main>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
     rows += [(i, f"http://b.example/{i}", "<article><p>Same text</article>") for i in range(10, 18)]
     found = {r.page_id: r.text for r in site_trees.main_texts(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Summary Number {i}" for i in range(8)} | {i: "Same text" for i in range(10, 18)}
+    assert found == {i: f"Summary Number {i}" + " and more" * 20 for i in range(8)} | {i: "Same text" for i in range(10, 18)}
+
+
+def test_sections_that_articles_share_stay(spark):
+    # made-up pages: one host repeats an article under other titles, the other a section of each study
+    method = "<section class=methods><h2>Methods</h2><p>We asked forty people twice.</section>"
+    rows = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1><div class=text>The same long story again.</div></article>")
+            for i in range(8)]
+    rows += [(i, f"http://b.example/{i}", f"<article><section class=intro>Study {i} of sleep</section>{method}</article>")
+             for i in range(10, 18)]
+    found = {r.page_id: r.text for r in site_trees.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} The same long story again." for i in range(8)} | {
+        i: f"Study {i} of sleep Methods We asked forty people twice." for i in range(10, 18)}
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "cookie-banner", "site-header", "site-footer", "ad-slot", "related-posts"])
+def test_parts_of_names_hide_elements(name):
+    def text(html):
+        return " ".join(b["text"] for b in site_trees.page_blocks(html))
+
+    assert text(f"<article><p>The text</p></article><div class='x {name}'><p>No</p></div>") == "The text"
+    assert text(f"<div class='no-{name}'><h1>The text</h1></div>") == "The text"
+    assert text(f"<div class='{name}-open'><h1>The</h1><p>text</div><div class='{name}'>No</div>") == "The text"
+
+
+def test_inline_adverts_go():
+    def text(html):
+        return " ".join(b["text"] for b in site_trees.page_blocks(html))
+
+    assert text("<p>One <span class=ad>Buy <span>now</span> or never</span> two</p>") == "One two"
+    assert text("<p>One <span class=ad>Buy</p><p>two</p>") == "One two"  # never closed
+    assert text("<div><span class=ad-slot><p>Buy</p><p>now</p></span> One</div><div>two</div>") == "One two"
+    assert text("<div><span class=ad>Buy</div><div>One <code class=comment>two</code></div>") == "One two"
+
+
+def test_empty_tables(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert site_trees.main_texts(pages).isEmpty() and license_scan.license_notices(docs).isEmpty()
+    assert near_duplicates.near_groups(docs).isEmpty()
+    assert neighbour_graph.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), lambda i: i > 0).isEmpty()
 
 
 def test_notices_need_the_right_words(spark):
