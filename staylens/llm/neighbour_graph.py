@@ -3,7 +3,7 @@
 The graph starts from exact neighbours within small random cells and is refined by NN-descent:
 the neighbours of a vector are compared with each other, since a neighbour of a neighbour is
 likely to be one too.  Queries then walk the graph greedily, each step looking at the neighbours
-of the best vectors found so far.
+of the best vectors found so far that haven't been looked at yet.
 
 Equal vectors are one node, which keeps its smallest ids, so frequent vectors don't fill up a
 neighbourhood.  For the graph, a component is added that gives all vectors the same length; the
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.common import written
 
-CELL, TABLES, NEIGHBOURS, LOCAL, BEAM = 3000, 16, 30, 20, 40
+CELL, TABLES, NEIGHBOURS, LOCAL = 3000, 16, 30, 20
 
 
 def _matrix(column) -> np.ndarray:
@@ -117,14 +117,16 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 2) -> DataFrame:
     return graph
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, steps: int = 3, id_col: str = "vec_id",
-            vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 20, steps: int = 5, opened: int = 8,
+            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, the found id and ``score`` of the ``k`` nearest of each query.
 
     ``is_query`` is a condition on the ids (a long column).  Nearest means the largest inner
     product, then the smaller id; a row isn't its own neighbour, but equal vectors are neighbours.
     Vectors that are null, all zero, of another length or hold a null or non-finite number take
-    no part.  Rows with equal ids and vectors count once, and an empty table gives an empty result.
+    no part.  Rows with equal ids count once (with any of their vectors, if these differ), and an empty
+    table gives an empty result.  Each of the ``steps`` looks at the links of the ``opened`` best
+    vectors that a query has found and not looked at.
     """
     given = _usable(vectors, id_col, vector_col).dropDuplicates(["id"])
     given = written(given.withColumn("square", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), "vectors")
@@ -150,12 +152,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, steps: int = 3, id_col: s
     step = own.unionByName(own.join(both, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")))
     found = written(scored(step.distinct()), "found")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
+    unseen = Window.partitionBy("query_id", "seen").orderBy(F.desc("score"), "node")
     for _ in range(steps):
-        ranked = found.withColumn("place", F.row_number().over(best))
-        front = ranked.where((F.col("place") <= BEAM + 1) & ~F.col("seen"))
-        new = front.join(both, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")).distinct()
+        ranked = found.withColumn("place", F.row_number().over(best)).withColumn("turn", F.row_number().over(unseen))
+        now = ~F.col("seen") & (F.col("place") <= 2 * k + 1) & (F.col("turn") <= opened)
+        new = ranked.where(now).join(both, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")).distinct()
         new = new.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
-        old = ranked.where(F.col("place") <= 4 * k).select("query_id", "node", "score", (F.col("place") <= BEAM + 1).alias("seen"))
+        old = ranked.where(F.col("place") <= 4 * k).select("query_id", "node", "score", (F.col("seen") | now).alias("seen"))
         found = written(old.unionByName(scored(new)), "found")
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
