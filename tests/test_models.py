@@ -78,3 +78,10 @@ def test_logistic_regression_beats_majority_on_held_out_rows(spark, sf001):
     lr = macro_f1(modeling.logistic_regression(spark, sf001))
     base = macro_f1(modeling.majority_baseline(spark, sf001))
     assert lr > base
+
+
+def test_boosting_gets_rows_in_several_partitions(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS kind")
+    parts = lambda df, name: models.prepared_rows(df, name, "kind").rdd.getNumPartitions()
+    assert parts(rows, "boosting_balanced") == parts(rows, "gradient_boosting") == 3
+    assert parts(rows.limit(9_000), "boosting_balanced") == parts(rows, "logistic_regression") == 1
