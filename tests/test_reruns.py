@@ -18,7 +18,7 @@ from staylens.streaming import score_requests
 @pytest.fixture
 def copied_pages(data_root, tmp_path):
     for table in ("search_pages", "detail_pages", "bulk_listings", "scraped_listings"):
-        shutil.copy(f"{data_root}/sf0.001/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{data_root}/sf0.001/{table}.parquet", tmp_path / f"{table}.parquet")
     return str(tmp_path)
 
 
