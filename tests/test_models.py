@@ -1,6 +1,6 @@
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from staylens.operators import models
@@ -85,3 +85,15 @@ def test_boosting_gets_rows_in_several_partitions(spark):
     parts = lambda df, name: models.prepared_rows(df, name, "kind").rdd.getNumPartitions()
     assert parts(rows, "boosting_balanced") == parts(rows, "gradient_boosting") == 3
     assert parts(rows.limit(9_000), "boosting_balanced") == parts(rows, "logistic_regression") == 1
+
+
+def test_forest_counts_flags_in_order_and_still_splits_on_rare_ones(spark):
+    flags = F.array((F.col("id") % 2).cast("double"), (F.col("id") < 3).cast("double"))
+    described = {"ml_attr": {"attrs": {"binary": [{"idx": 0}, {"idx": 1}]}, "num_attrs": 2}}
+    rows = spark.range(12_000).select(
+        F.when(F.col("id") < 3, 2.0).otherwise((F.col("id") % 2).cast("double")).alias("label"),
+        array_to_vector(flags).alias("features", metadata=described))
+    attributes = models.ordered_flags(rows).schema["features"].metadata["ml_attr"]
+    assert "binary" not in attributes["attrs"] and [a["idx"] for a in attributes["attrs"]["nominal"]] == [1]
+    forest = models.FlagForest(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False, seed=1).fit(rows)
+    assert forest.transform(rows).where("prediction != label").count() == 0
