@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staylens.operators import correlation
 from staylens.operators.ranks import average_ranks, global_quantiles, prefix_counts, quantiles, ranked_quantiles
 
 
@@ -52,3 +53,22 @@ def test_average_ranks_and_prefix_counts(skewed):
         for name, grp in pc.groupby("g"):
             grp = grp.sort_values("x")
             assert (grp["before"].to_numpy() == np.concatenate([[0], np.cumsum(grp["count"].to_numpy())[:-1]])).all()
+
+
+def test_spearman_ranks_columns_once_without_cells_per_pair(spark, monkeypatch):
+    def cells(*_):
+        raise AssertionError("Spearman needs no counts of value pairs")
+
+    monkeypatch.setattr(correlation, "_pair_cells", cells)
+    rng = np.random.default_rng(5)
+    data = pd.DataFrame({c: rng.integers(0, 9, 400).astype(float) for c in "abcd"})
+    data["d"] = 3.0
+    for c in "ab":
+        data.loc[rng.random(400) < 0.2, c] = np.nan
+    rows = spark.createDataFrame(data.astype(object).where(data.notna(), None).values.tolist(), "a double, b double, c double, d double")
+    for sent in (0, correlation.MAX_SENT_RANKS):
+        monkeypatch.setattr(correlation, "MAX_SENT_RANKS", sent)
+        for r in correlation.spearman_matrix(rows, list("abcd")).collect():
+            both = pd.DataFrame({"x": data[r.col_a], "y": data[r.col_b]}).dropna()
+            assert r.n == len(both)
+            assert r.rho is None if "d" in (r.col_a, r.col_b) else abs(r.rho - both.rank().corr().iloc[0, 1]) < 1e-9
